@@ -45,8 +45,9 @@ def is_clock_time(c: str | Column) -> Column:
 
 def race_start(date: str | Column, time: str | Column) -> Column:
     """Date and clock time read as ``yyyy-MM-dd HH:mm:ss``; NULL for a missing or unreadable time."""
-    text = F.concat(col_or(date).cast("string"), F.lit(" "), col_or(time))
-    return F.when(is_clock_time(time), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    # An explicit UTC offset makes the instant independent of the session time zone.
+    text = F.concat(col_or(date).cast("string"), F.lit(" "), col_or(time), F.lit(" +00:00"))
+    return F.when(is_clock_time(time), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss XXX")))
 
 
 def lap_time_ms(c: str | Column) -> Column:

@@ -47,20 +47,22 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 
 
 def scores(results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame,
-           cutoff: int = 10) -> DataFrame:
+           cutoff: int = 10, check_sizes: bool = True) -> DataFrame:
     """Top-``cutoff`` finishes with ``normalized_point = cutoff + 1 - position``.
 
     A score independent of each era's points scale.  Inner joins by id; repeated
-    dimension ids multiply rows.
+    dimension ids multiply rows.  Dimensions are broadcast after a row-count check
+    (or, with ``check_sizes=False``, by the planner's size threshold).
     """
+    small = bounded_broadcast if check_sizes else (lambda df: df)
     r = results.where(F.col("position") <= cutoff).select(
         "race_id", "driver_id", "constructor_id", "position", "points")
     d = drivers.select("driver_id", F.col("name").alias("driver_name"))
     c = constructors.select("constructor_id", F.col("name").alias("team_name"))
     ra = races.select("race_id", "race_year")
-    joined = (r.join(bounded_broadcast(ra), "race_id")
-               .join(bounded_broadcast(c), "constructor_id")
-               .join(bounded_broadcast(d), "driver_id"))
+    joined = (r.join(small(ra), "race_id")
+               .join(small(c), "constructor_id")
+               .join(small(d), "driver_id"))
     return joined.select("race_year", "team_name", "driver_name", "position", "points",
                          position_score("position", cutoff).alias("normalized_point"))
 
@@ -97,3 +99,8 @@ def run_race_report(spark: SparkSession, root: str, race_year: int = 2020,
         circuit_location = (rr.where(F.col("race_year") == race_year)
                               .agg(F.min("circuit_location")).first()[0])
     return race_report(rr, race_year, circuit_location)
+
+
+def run_final_driver_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Driver standings of every season, computed from the final wide results in one pass."""
+    return driver_standings(final_race_results(spark, root))
