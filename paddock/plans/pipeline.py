@@ -107,7 +107,9 @@ def load_feed(spark: SparkSession, source, layers: Layers, feed: Feed | str, fil
     table = layers.processed(feed.name)
     if feed.kind == "dimension":
         overwrite_table(rows, table)
-    else:
+    elif not table_exists(spark, table) or not rows.isEmpty():
+        # A delivery without rows of this feed replaces nothing; the first load still
+        # creates the (possibly empty) partitioned table.
         replace_partitions(rows, table, feed.partition_key)
 
 
@@ -157,13 +159,23 @@ def refresh_presentation(spark: SparkSession, layers: Layers, file_date: str,
     and the touched seasons' rows are read once for both standings; a lost executor
     only means recomputing them from their lineage.
     """
+    _refresh(spark, layers, file_date, created_at)
+    return spark.table(layers.presentation("race_results")).where(F.col("file_date") == F.lit(file_date))
+
+
+def _refresh(spark: SparkSession, layers: Layers, file_date: str, created_at=None) -> tuple[int, int]:
+    """The refresh steps; returns (races written, seasons re-ranked)."""
     p = layers.processed
     results = spark.table(p("results")).where(F.col("file_date") == F.lit(file_date))
     wide = join_wide(results, spark.table(p("races")), spark.table(p("constructors")),
                      spark.table(p("drivers")), spark.table(p("circuits")),
                      same_delivery=False, created_at=created_at, check_sizes=False).persist()
     try:
-        replace_partitions(wide, layers.presentation("race_results"), "race_id")
+        summary = wide.agg(F.count(F.lit(1)).alias("rows"),
+                           F.count_distinct("race_id").alias("races")).first()
+        rr_table = layers.presentation("race_results")
+        if summary.rows > 0 or not table_exists(spark, rr_table):
+            replace_partitions(wide, rr_table, "race_id")
         # Seasons of one delivery: a handful of values, read to the driver as a literal list
         # so the standings scan prunes by value.
         seasons = [r.race_year for r in wide.select("race_year").distinct().collect()]
@@ -174,7 +186,7 @@ def refresh_presentation(spark: SparkSession, layers: Layers, file_date: str,
         create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
     finally:
         wide.unpersist()
-    return spark.table(layers.presentation("race_results")).where(F.col("file_date") == F.lit(file_date))
+    return int(summary.races), len(seasons)
 
 
 def _season_filter(seasons: list) -> F.Column:
@@ -186,7 +198,8 @@ def _season_filter(seasons: list) -> F.Column:
 
 
 def _rerank_seasons(spark: SparkSession, layers: Layers, seasons: list) -> None:
-    if not seasons:
+    names = ("driver_standings", "constructor_standings")
+    if not seasons and all(table_exists(spark, layers.presentation(n)) for n in names):
         return
     rows = spark.table(layers.presentation("race_results")).where(_season_filter(seasons)).persist()
     try:
@@ -198,12 +211,11 @@ def _rerank_seasons(spark: SparkSession, layers: Layers, seasons: list) -> None:
         rows.unpersist()
 
 
-def _record_completion(spark: SparkSession, source, layers: Layers, file_date: str) -> None:
-    written = spark.table(layers.presentation("race_results")).where(F.col("file_date") == F.lit(file_date))
-    stats = written.agg(F.count_distinct("race_id").alias("races_written"),
-                        F.count_distinct("race_year").alias("seasons_reranked")).first()
+def _record_completion(spark: SparkSession, source, layers: Layers, file_date: str,
+                       races_written: int, seasons_reranked: int) -> None:
+    """Append the delivery's completion row; written last, so it exists only for finished deliveries."""
     results_rows = source.read_delivery("results", file_date).count()
-    row = [(int(results_rows), int(stats.races_written), int(stats.seasons_reranked), file_date)]
+    row = [(int(results_rows), races_written, seasons_reranked, file_date)]
     log = spark.createDataFrame(
         row, "results_rows BIGINT, races_written BIGINT, seasons_reranked BIGINT, file_date STRING")
     log = log.withColumn("completed_at", F.current_timestamp()).select(
@@ -219,8 +231,8 @@ def process_delivery(spark: SparkSession, source, layers: Layers, file_date: str
     """
     create_layers(spark, layers)
     ingest_delivery(spark, source, layers, file_date, data_source)
-    refresh_presentation(spark, layers, file_date, created_at)
-    _record_completion(spark, source, layers, file_date)
+    races, seasons = _refresh(spark, layers, file_date, created_at)
+    _record_completion(spark, source, layers, file_date, races, seasons)
     return touched_standings(spark, layers, file_date)
 
 
