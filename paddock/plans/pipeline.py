@@ -111,6 +111,9 @@ def load_feed(spark: SparkSession, source, layers: Layers, feed: Feed | str, fil
         # A delivery without rows of this feed replaces nothing; the first load still
         # creates the (possibly empty) partitioned table.
         replace_partitions(rows, table, feed.partition_key)
+    # Rows may come from another session (a stream's micro-batch); make this session
+    # list the table's files again.
+    spark.catalog.refreshTable(table)
 
 
 def delivery_report(source, file_date: str, feeds=None) -> DataFrame:
