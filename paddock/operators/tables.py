@@ -60,8 +60,13 @@ def overwrite_table(df: DataFrame, table: str, path: str | None = None) -> None:
     writer.saveAsTable(table)
 
 
+def _writer_tasks(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def replace_partitions(df: DataFrame, table: str, key: str | list[str],
-                       path: str | None = None, rebalance: bool = True) -> None:
+                       path: str | None = None, cluster: bool = True) -> None:
     """Replace exactly the partitions present in ``df``; create the table on first use.
 
     * The table is created partitioned by ``key`` with dynamic overwrite stored as a
@@ -69,13 +74,16 @@ def replace_partitions(df: DataFrame, table: str, key: str | list[str],
     * Columns are matched by name and put in the table's order before the positional
       ``insertInto``.
     * An empty frame replaces nothing.
-    * ``rebalance`` asks adaptive execution to group rows by the partition key, so
-      each partition is written by few tasks instead of one file per task.
+    * ``cluster`` hash-partitions the rows by the partition key into the session's
+      shuffle-partition count first: each partition is written by exactly one task as
+      one file, and many partitions are written in parallel.  (An adaptive rebalance
+      would merge a small delivery into a single writer task; the keys used here, a
+      race or a season, are bounded in size, so no writer task can become hot.)
     """
     spark = df.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
-    if rebalance:
-        df = df.hint("rebalance", *keys)
+    if cluster:
+        df = df.repartition(_writer_tasks(spark), *keys)
     if not table_exists(spark, table):
         for k in keys:
             df = move_column_last(df, k)

@@ -36,7 +36,7 @@ from paddock.operators.tables import (
     table_exists,
 )
 from paddock.plans import presentation
-from paddock.plans.state import join_wide
+from paddock.plans.state import RACE_RESULTS_COLUMNS, join_wide
 from paddock.session import new_run_id, stable_id, work_root
 from paddock.sources.feeds import FEEDS, Feed, to_processed
 from paddock.sources.layouts import FeedTables
@@ -148,8 +148,11 @@ def load_feed_history(spark: SparkSession, source, layers: Layers, feed: str,
 # Presentation
 
 
+RACE_RESULTS_KEYS = ["race_year", "race_id"]
+
+
 def refresh_presentation(spark: SparkSession, layers: Layers, file_date: str,
-                         created_at=None) -> DataFrame:
+                         created_at=None, source=None) -> DataFrame:
     """Refresh presentation for one loaded delivery; returns the race_results rows it wrote.
 
     1. The delivery's results rows, joined to the processed dimensions (which hold this
@@ -158,38 +161,79 @@ def refresh_presentation(spark: SparkSession, layers: Layers, file_date: str,
        replace their partitions in both standings tables.
     3. calculated_race_results is rebuilt from the processed tables.
 
-    The delivery's wide rows are kept in memory while they are written and summarised,
-    and the touched seasons' rows are read once for both standings; a lost executor
-    only means recomputing them from their lineage.
+    race_results is stored in (race_year, race_id) partitions: a delivery still replaces
+    exactly its races, and re-ranking a season reads only that season's folders.  With
+    ``source`` the delivery's results are read from the delivery itself (the same rows
+    its load just wrote) instead of scanning every race partition for them.
     """
-    _refresh(spark, layers, file_date, created_at)
-    return spark.table(layers.presentation("race_results")).where(F.col("file_date") == F.lit(file_date))
+    _refresh(spark, layers, file_date, created_at, source)
+    return _race_results(spark, layers).where(F.col("file_date") == F.lit(file_date))
+
+
+def _race_results(spark: SparkSession, layers: Layers) -> DataFrame:
+    return spark.table(layers.presentation("race_results")).select(*RACE_RESULTS_COLUMNS)
+
 
+def _delivered_results(spark: SparkSession, layers: Layers, file_date: str, source=None) -> DataFrame:
+    if source is not None:
+        return to_processed(source.read_delivery("results", file_date), FEEDS["results"])
+    return spark.table(layers.processed("results")).where(F.col("file_date") == F.lit(file_date))
 
-def _refresh(spark: SparkSession, layers: Layers, file_date: str, created_at=None) -> tuple[int, int]:
+
+def _drop_moved_races(spark: SparkSession, table: str, written: list) -> None:
+    """Drop partitions of the written races that sit under another season.
+
+    A race whose season changed in a later delivery would otherwise keep its old
+    partition.  Partition names come from the catalog (metadata only); the races of
+    one delivery are a short list.
+    """
+    if not written or not table_exists(spark, table):
+        return
+    new_year = {str(race): ("__HIVE_DEFAULT_PARTITION__" if year is None else str(year))
+                for race, year in written}
+    stale = []
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
+        race = parts.get("race_id")
+        if race in new_year and parts.get("race_year") != new_year[race]:
+            stale.append(parts)
+    if stale:
+        specs = ", ".join(f"PARTITION (race_year = '{p['race_year']}', race_id = '{p['race_id']}')" for p in stale)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
+def rebuild_scores(spark: SparkSession, layers: Layers) -> None:
+    """Rebuild calculated_race_results from the processed tables (overwrites on a rerun)."""
+    p = layers.processed
+    scores = presentation.scores(spark.table(p("results")), spark.table(p("drivers")),
+                                 spark.table(p("constructors")), spark.table(p("races")),
+                                 check_sizes=False)
+    create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
+
+
+def _refresh(spark: SparkSession, layers: Layers, file_date: str, created_at=None,
+             source=None, with_scores: bool = True) -> tuple[int, int]:
     """The refresh steps; returns (races written, seasons re-ranked)."""
     p = layers.processed
-    results = spark.table(p("results")).where(F.col("file_date") == F.lit(file_date))
+    results = _delivered_results(spark, layers, file_date, source)
     wide = join_wide(results, spark.table(p("races")), spark.table(p("constructors")),
                      spark.table(p("drivers")), spark.table(p("circuits")),
                      same_delivery=False, created_at=created_at, check_sizes=False).persist()
     try:
-        summary = wide.agg(F.count(F.lit(1)).alias("rows"),
-                           F.count_distinct("race_id").alias("races")).first()
+        # Races and seasons of one delivery: short lists, read to the driver so the
+        # later scans prune partitions by literal values.
+        written = [(r.race_id, r.race_year) for r in wide.select("race_id", "race_year").distinct().collect()]
         rr_table = layers.presentation("race_results")
-        if summary.rows > 0 or not table_exists(spark, rr_table):
-            replace_partitions(wide, rr_table, "race_id")
-        # Seasons of one delivery: a handful of values, read to the driver as a literal list
-        # so the standings scan prunes by value.
-        seasons = [r.race_year for r in wide.select("race_year").distinct().collect()]
+        if written or not table_exists(spark, rr_table):
+            _drop_moved_races(spark, rr_table, written)
+            replace_partitions(wide, rr_table, RACE_RESULTS_KEYS)
+        seasons = sorted({year for _, year in written}, key=lambda y: (y is None, y))
         _rerank_seasons(spark, layers, seasons)
-        scores = presentation.scores(spark.table(p("results")), spark.table(p("drivers")),
-                                     spark.table(p("constructors")), spark.table(p("races")),
-                                     check_sizes=False)
-        create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
+        if with_scores:
+            rebuild_scores(spark, layers)
     finally:
         wide.unpersist()
-    return int(summary.races), len(seasons)
+    return len({race for race, _ in written}), len(seasons)
 
 
 def _season_filter(seasons: list) -> F.Column:
@@ -204,7 +248,7 @@ def _rerank_seasons(spark: SparkSession, layers: Layers, seasons: list) -> None:
     names = ("driver_standings", "constructor_standings")
     if not seasons and all(table_exists(spark, layers.presentation(n)) for n in names):
         return
-    rows = spark.table(layers.presentation("race_results")).where(_season_filter(seasons)).persist()
+    rows = _race_results(spark, layers).where(_season_filter(seasons)).persist()
     try:
         replace_partitions(presentation.driver_standings(rows),
                            layers.presentation("driver_standings"), "race_year")
@@ -223,25 +267,41 @@ def _record_completion(spark: SparkSession, source, layers: Layers, file_date: s
         row, "results_rows BIGINT, races_written BIGINT, seasons_reranked BIGINT, file_date STRING")
     log = log.withColumn("completed_at", F.current_timestamp()).select(
         "results_rows", "races_written", "seasons_reranked", "completed_at", "file_date")
-    replace_partitions(log, layers.control, "file_date", rebalance=False)
+    replace_partitions(log, layers.control, "file_date", cluster=False)
 
 
 def process_delivery(spark: SparkSession, source, layers: Layers, file_date: str,
-                     data_source: str = "", created_at=None) -> DataFrame:
+                     data_source: str = "", created_at=None, with_scores: bool = True) -> DataFrame:
     """Load a delivery, refresh presentation, record it; returns the touched seasons' driver standings.
 
     Fails with the underlying exception if any step fails; nothing is recorded then.
+    ``with_scores=False`` leaves the score table to the caller (see ``resume``).
     """
     create_layers(spark, layers)
     ingest_delivery(spark, source, layers, file_date, data_source)
-    races, seasons = _refresh(spark, layers, file_date, created_at)
+    races, seasons = _refresh(spark, layers, file_date, created_at, source, with_scores)
     _record_completion(spark, source, layers, file_date, races, seasons)
+    if with_scores:
+        _record_scores(spark, layers, file_date)
     return touched_standings(spark, layers, file_date)
 
 
+def _record_scores(spark: SparkSession, layers: Layers, file_date: str) -> None:
+    state = spark.createDataFrame([(file_date,)], "scores_through STRING")
+    overwrite_table(state, f"{layers.db('control')}.scores_state")
+
+
+def _scores_through(spark: SparkSession, layers: Layers) -> str | None:
+    table = f"{layers.db('control')}.scores_state"
+    if not table_exists(spark, table):
+        return None
+    row = spark.table(table).first()
+    return row.scores_through if row else None
+
+
 def touched_standings(spark: SparkSession, layers: Layers, file_date: str) -> DataFrame:
     """Driver standings of the seasons that have race_results rows from ``file_date``."""
-    written = spark.table(layers.presentation("race_results")).where(F.col("file_date") == F.lit(file_date))
+    written = _race_results(spark, layers).where(F.col("file_date") == F.lit(file_date))
     seasons = F.broadcast(written.select(F.col("race_year").alias("__season")).distinct())
     standings = spark.table(layers.presentation("driver_standings"))
     return standings.join(seasons, standings["race_year"].eqNullSafe(seasons["__season"]), "left_semi")
@@ -264,13 +324,21 @@ def resume(spark: SparkSession, source, layers: Layers, data_source: str = "",
 
     An interrupted delivery has no completion record, so it is processed again from
     its start; its partition replacements overwrite whatever a partial run left.
-    Returns the deliveries processed by this call.
+
+    The score table is rebuilt from all processed results and feeds no later step, so
+    within one run it is rebuilt once, after the last delivery, instead of once per
+    delivery; a run stopped before that rebuild leaves no score record, and the next
+    call rebuilds it.  Returns the deliveries processed by this call.
     """
     create_layers(spark, layers)
     done = completed_deliveries(spark, layers)
     todo = [d for d in source.deliveries() if d not in done and (until is None or d <= until)]
     for file_date in todo:
-        process_delivery(spark, source, layers, file_date, data_source)
+        process_delivery(spark, source, layers, file_date, data_source, with_scores=False)
+    last = max(completed_deliveries(spark, layers), default=None)
+    if last is not None and (todo or _scores_through(spark, layers) != last):
+        rebuild_scores(spark, layers)
+        _record_scores(spark, layers, last)
     return todo
 
 
@@ -391,7 +459,7 @@ def run_refresh_presentation(spark: SparkSession, root: str, file_date: str = "2
     for d in earlier:
         process_delivery(spark, source, layers, d)
     ingest_delivery(spark, source, layers, file_date)
-    return refresh_presentation(spark, layers, file_date)
+    return refresh_presentation(spark, layers, file_date, source=source)
 
 
 def run_process_delivery(spark: SparkSession, root: str, file_date: str = "2021-04-18") -> DataFrame:
@@ -415,7 +483,7 @@ def run_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_race_results(spark: SparkSession, root: str) -> DataFrame:
-    return spark.table(standing(spark, root).presentation("race_results"))
+    return _race_results(spark, standing(spark, root))
 
 
 def run_driver_standings(spark: SparkSession, root: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_replay_equals_the_declarative_final_state(spark, feeds):
     assert sorted((r.file_date, r.results_rows, r.races_written, r.seasons_reranked) for r in report.collect()) == [
         ("2021-01-01", 8, 2, 1), ("2021-01-08", 2, 1, 1), ("2021-01-15", 2, 1, 1)]
     final = state.final_race_results(source)
-    same_rows(spark.table(layers.presentation("race_results")), final.toPandas())
+    same_rows(pipeline._race_results(spark, layers), final.toPandas())
     same_rows(spark.table(layers.presentation("driver_standings")),
               presentation.driver_standings(final).toPandas())
     for feed in ("results", "lap_times", "pit_stops", "qualifying", "drivers"):
