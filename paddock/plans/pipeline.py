@@ -35,7 +35,8 @@ from paddock.operators.tables import (
     replace_partitions,
     table_exists,
 )
-from paddock.plans import presentation
+from paddock.operators.relational import latest_per_key
+from paddock.plans import presentation, state
 from paddock.plans.state import RACE_RESULTS_COLUMNS, join_wide
 from paddock.session import new_run_id, stable_id, work_root
 from paddock.sources.feeds import FEEDS, Feed, to_processed
@@ -342,6 +343,72 @@ def resume(spark: SparkSession, source, layers: Layers, data_source: str = "",
     return todo
 
 
+def bootstrap(spark: SparkSession, source, layers: Layers, data_source: str = "",
+              created_at=None) -> list[str]:
+    """Bring empty layers up to the last delivery in one pass per table.
+
+    Replaying N deliveries costs N rounds of loads and refreshes; the state they end in
+    has a closed form (see ``plans.state``): each race holds its latest delivery's rows,
+    each dimension the last snapshot, each race's wide rows come from the latest
+    delivery whose rows join that delivery's own snapshots, and standings and scores
+    follow from those.  The completion log, including each delivery's counts, is
+    derived the same way, so later deliveries continue incrementally with ``resume``.
+    Returns the deliveries covered.
+    """
+    create_layers(spark, layers)
+    deliveries = source.deliveries()
+    if not deliveries:
+        return []
+    last = deliveries[-1]
+    frames = {}
+    for feed in FEEDS.values():
+        raw = source.read(feed)
+        if feed.kind == "dimension":
+            rows = to_processed(raw.where(F.col("file_date") == F.lit(last)), feed, data_source)
+            overwrite_table(rows, layers.processed(feed.name))
+        else:
+            rows = to_processed(latest_per_key(raw, feed.key), feed, data_source)
+            if feed.name == "results":
+                # Kept in memory for the score table below instead of re-listing every race folder.
+                rows = rows.persist()
+            replace_partitions(rows, layers.processed(feed.name), feed.partition_key)
+        spark.catalog.refreshTable(layers.processed(feed.name))
+        frames[feed.name] = rows
+
+    joined = join_wide(*[state.all_deliveries(source, f, data_source) for f in
+                         ("results", "races", "constructors", "drivers", "circuits")],
+                       same_delivery=True, created_at=created_at).persist()
+    try:
+        final = latest_per_key(joined, "race_id").persist()
+        replace_partitions(final, layers.presentation("race_results"), RACE_RESULTS_KEYS)
+        replace_partitions(presentation.driver_standings(final),
+                           layers.presentation("driver_standings"), "race_year")
+        replace_partitions(presentation.constructor_standings(final),
+                           layers.presentation("constructor_standings"), "race_year")
+        scores = presentation.scores(frames["results"], spark.table(layers.processed("drivers")),
+                                     spark.table(layers.processed("constructors")),
+                                     spark.table(layers.processed("races")), check_sizes=False)
+        create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
+
+        written = joined.groupBy("file_date").agg(
+            F.count_distinct("race_id").alias("races_written"),
+            F.count_distinct("race_year").alias("seasons_reranked"))
+        counts = source.read("results").groupBy("file_date").agg(F.count(F.lit(1)).alias("results_rows"))
+        dates = spark.createDataFrame([(d,) for d in deliveries], "file_date STRING")
+        log = (dates.join(counts, "file_date", "left").join(written, "file_date", "left")
+               .select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                         for c in ("results_rows", "races_written", "seasons_reranked")],
+                       F.current_timestamp().alias("completed_at"), "file_date"))
+        replace_partitions(log, layers.control, "file_date", cluster=False)
+        _record_scores(spark, layers, last)
+    finally:
+        joined.unpersist()
+        frames["results"].unpersist()
+    for name in PRESENTATION_TABLES:
+        spark.catalog.refreshTable(layers.presentation(name))
+    return deliveries
+
+
 def replay_all_deliveries(spark: SparkSession, source, layers: Layers,
                           data_source: str = "") -> DataFrame:
     """Process every delivery in date order on fresh layers; one report row per delivery."""
@@ -393,9 +460,17 @@ def _fresh(spark: SparkSession, root: str, label: str):
 
 
 def standing(spark: SparkSession, root: str) -> Layers:
-    """This application's layers for ``root``, brought up to date (resumes if needed)."""
+    """This application's layers for ``root``, brought up to date.
+
+    Empty layers are bootstrapped in one pass; deliveries that arrive later are
+    processed one by one.
+    """
     layers = standing_layers(spark, root)
-    resume(spark, FeedTables(spark, root), layers)
+    source = FeedTables(spark, root)
+    create_layers(spark, layers)
+    if not completed_deliveries(spark, layers):
+        bootstrap(spark, source, layers)
+    resume(spark, source, layers)
     return layers
 
 

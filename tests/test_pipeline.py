@@ -132,3 +132,18 @@ def test_replace_partitions_aligns_columns_by_name(spark, tmp_path):
     replace_partitions(spark.createDataFrame([(30, 40, 2)], "b int, a int, race_id bigint"), t, "race_id")
     got = sorted((r.race_id, r.a, r.b) for r in spark.table(t).collect())
     assert got == [(1, 10, 20), (2, 40, 30)]
+
+
+def test_bootstrap_equals_replay(spark, tmp_path):
+    root = write_feeds(spark, str(tmp_path / "feeds"),
+                       THREE + [("2021-01-22", [2], {(2, 3)}), ("2021-01-29", [], None)])
+    source = FeedTables(spark, root)
+    replayed, booted = pipeline.new_layers(spark, "replayed"), pipeline.new_layers(spark, "booted")
+    pipeline.resume(spark, source, replayed)
+    assert pipeline.bootstrap(spark, source, booted) == source.deliveries()
+    assert pipeline.resume(spark, source, booted) == []
+    for feed in ("circuits", "races", "constructors", "drivers", "results", "lap_times", "pit_stops", "qualifying"):
+        same_rows(spark.table(booted.processed(feed)), spark.table(replayed.processed(feed)).toPandas())
+    for name in pipeline.PRESENTATION_TABLES:
+        same_rows(spark.table(booted.presentation(name)), spark.table(replayed.presentation(name)).toPandas())
+    same_rows(pipeline.delivery_log(spark, booted), pipeline.delivery_log(spark, replayed).toPandas())
