@@ -228,6 +228,8 @@ def _refresh(spark: SparkSession, layers: Layers, file_date: str, created_at=Non
         if written or not table_exists(spark, rr_table):
             _drop_moved_races(spark, rr_table, written)
             replace_partitions(wide, rr_table, RACE_RESULTS_KEYS)
+            # The delivery's rows may belong to another session (a stream's micro-batch).
+            spark.catalog.refreshTable(rr_table)
         seasons = sorted({year for _, year in written}, key=lambda y: (y is None, y))
         _rerank_seasons(spark, layers, seasons)
         if with_scores:
