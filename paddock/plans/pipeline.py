@@ -192,12 +192,13 @@ def _drop_moved_races(spark: SparkSession, table: str, written: list) -> None:
         return
     new_year = {str(race): ("__HIVE_DEFAULT_PARTITION__" if year is None else str(year))
                 for race, year in written}
-    stale = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
-        race = parts.get("race_id")
-        if race in new_year and parts.get("race_year") != new_year[race]:
-            stale.append(parts)
+    listing = spark.sql(f"SHOW PARTITIONS {table}").select(
+        F.regexp_extract("partition", r"race_year=([^/]*)", 1).alias("race_year"),
+        F.regexp_extract("partition", r"race_id=([^/]*)", 1).alias("race_id"))
+    # Only the written races' partitions reach the driver.
+    candidates = listing.where(F.col("race_id").isin(list(new_year))).collect()
+    stale = [{"race_year": r.race_year, "race_id": r.race_id} for r in candidates
+             if r.race_year != new_year[r.race_id]]
     if stale:
         specs = ", ".join(f"PARTITION (race_year = '{p['race_year']}', race_id = '{p['race_id']}')" for p in stale)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")

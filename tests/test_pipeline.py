@@ -147,3 +147,18 @@ def test_bootstrap_equals_replay(spark, tmp_path):
     for name in pipeline.PRESENTATION_TABLES:
         same_rows(spark.table(booted.presentation(name)), spark.table(replayed.presentation(name)).toPandas())
     same_rows(pipeline.delivery_log(spark, booted), pipeline.delivery_log(spark, replayed).toPandas())
+
+
+def test_a_race_that_changes_season_leaves_its_old_season(spark):
+    from paddock.operators.tables import replace_partitions
+    layers = pipeline.new_layers(spark, "moved")
+    pipeline.create_layers(spark, layers)
+    table = layers.presentation("moved_results")
+    rows = spark.createDataFrame([(2020, 1, "a"), (2020, 2, "b")], "race_year int, race_id bigint, v string")
+    replace_partitions(rows, table, pipeline.RACE_RESULTS_KEYS)
+    pipeline._drop_moved_races(spark, table, [(2, 2021)])
+    replace_partitions(spark.createDataFrame([(2021, 2, "b2")], "race_year int, race_id bigint, v string"),
+                       table, pipeline.RACE_RESULTS_KEYS)
+    spark.catalog.refreshTable(table)
+    assert sorted((r.race_year, r.race_id, r.v) for r in spark.table(table).collect()) == [
+        (2020, 1, "a"), (2021, 2, "b2")]
