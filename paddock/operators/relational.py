@@ -31,12 +31,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def latest_per_key(df: DataFrame, key: str, date_col: str = "file_date") -> DataFrame:
-    """Rows whose ``date_col`` is the greatest for their ``key``; NULL keys form one group."""
-    latest = df.groupBy(key).agg(F.max(date_col).alias("__latest"))
-    cond = (df[key].eqNullSafe(latest[key])) & (df[date_col] == latest["__latest"])
+    """Rows whose ``date_col`` is the greatest for their ``key``; NULL keys form one group.
+
+    The delivery date (``yyyy-MM-dd``) is aggregated as a fixed-width date, so the
+    per-key maximum is a hash aggregate with map-side combining; the per-key dates
+    are then semi-joined back (broadcast by adaptive execution when small), so the
+    rows themselves are never shuffled.
+    """
+    day = F.col(date_col).try_cast("date")
+    latest = df.groupBy(F.col(key).alias("__key")).agg(F.max(day).alias("__latest"))
+    cond = df[key].eqNullSafe(latest["__key"]) & (day == latest["__latest"])
     return df.join(latest, cond, "left_semi")
 
 
+def latest_per_key_window(df: DataFrame, key: str, date_col: str = "file_date") -> DataFrame:
+    """``latest_per_key`` as a window over ``key``: one exchange and one evaluation of ``df``.
+
+    For frames that are costly to compute twice (joins) and whose key groups are
+    bounded, such as one race's results.
+    """
+    latest = F.max(date_col).over(Window.partitionBy(key))
+    return df.withColumn("__latest", latest).where(F.col(date_col) == F.col("__latest")).drop("__latest")
+
+
 def latest_date(df: DataFrame, date_col: str = "file_date") -> str | None:
     """The newest delivery date of a feed (one scalar)."""
     return df.agg(F.max(date_col)).first()[0]

@@ -35,7 +35,7 @@ from paddock.operators.tables import (
     replace_partitions,
     table_exists,
 )
-from paddock.operators.relational import latest_per_key
+from paddock.operators.relational import latest_per_key, latest_per_key_window
 from paddock.plans import presentation, state
 from paddock.plans.state import RACE_RESULTS_COLUMNS, join_wide
 from paddock.session import new_run_id, stable_id, work_root
@@ -382,7 +382,7 @@ def bootstrap(spark: SparkSession, source, layers: Layers, data_source: str = ""
                          ("results", "races", "constructors", "drivers", "circuits")],
                        same_delivery=True, created_at=created_at).persist()
     try:
-        final = latest_per_key(joined, "race_id").persist()
+        final = latest_per_key_window(joined, "race_id").persist()
         replace_partitions(final, layers.presentation("race_results"), RACE_RESULTS_KEYS)
         replace_partitions(presentation.driver_standings(final),
                            layers.presentation("driver_standings"), "race_year")

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import audit_timestamp
-from paddock.operators.relational import bounded_broadcast, latest_per_key, latest_snapshot
+from paddock.operators.relational import (
+    bounded_broadcast,
+    latest_per_key,
+    latest_per_key_window,
+    latest_snapshot,
+)
 from paddock.sources.feeds import FEEDS, to_processed
 
 RACE_RESULTS_COLUMNS = [
@@ -75,7 +80,7 @@ def final_race_results(source, created_at=None) -> DataFrame:
     joined = join_wide(all_deliveries(source, "results"), all_deliveries(source, "races"),
                        all_deliveries(source, "constructors"), all_deliveries(source, "drivers"),
                        all_deliveries(source, "circuits"), same_delivery=True, created_at=created_at)
-    return latest_per_key(joined, "race_id")
+    return latest_per_key_window(joined, "race_id")
 
 
 def latest_race_years(source) -> DataFrame:
