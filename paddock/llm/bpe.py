@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Each Arrow slice's new words are merged together: an inverted index leads from every
-mergeable pair, by rank, to its positions in all the words; pairs are applied in rank
-order and only the neighbours of a merge are looked at again.  Words already met by a
-worker are looked up.  No shuffle; memory is bounded by one slice and the word cache.
+The new words of some thousand texts are merged together: an inverted index leads from
+every mergeable pair, by rank, to its places in all the words; pairs are applied in rank
+order, each in all its places at once, and only the neighbours of a merge are looked at again.  Words already met by a
+worker are looked up.  No shuffle; memory is bounded by one batch and the word cache.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Boundaries of these chunks are always boundaries of words too.
 CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 1_200_000
+TEXT_AT_ONCE = 12 << 20
+NONE = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,75 +39,106 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge_words(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of each word: all merges over all words together, lowest rank first."""
-    text = b"\0".join(words) + b"\0"
-    end = len(text)
-    token: list[bytes | None] = [text[i:i + 1] for i in range(end)]
-    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-    at, starts = 0, []
-    for word in words:
-        starts.append(at)
-        at += len(word) + 1
-        token[at - 1] = None
-    places: dict[int, list[int]] = {}
-    for i in range(end - 1):
-        if token[i] and token[i + 1] and (rank := ranks.get(text[i:i + 2])) is not None:
-            places.setdefault(rank, []).append(i)
-    queue = list(places)
-    heapq.heapify(queue)
-    while queue:
-        rank = heapq.heappop(queue)
-        found = sorted(places.pop(rank, ()))
-        for k, i in enumerate(found):
-            left, j = token[i], after[i]
-            if not left or j >= end or not token[j] or ranks.get(left + token[j]) != rank:
-                continue
-            token[i], token[j] = left + token[j], b""
-            after[i] = j = after[j]
-            before[j] = i
-            lower = False
-            for a, b in ((before[i], i), (i, j)):
-                if a >= 0 and token[a] and token[b] and (new := ranks.get(token[a] + token[b])) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heapq.heappush(queue, new)
-                    places[new].append(a)
-                    lower |= new <= rank
-            if lower and k + 1 < len(found):  # a lower merge has come up: it goes first
-                if rank not in places:
-                    places[rank] = []
-                    heapq.heappush(queue, rank)
-                places[rank] += found[k + 1:]
-                break
-    ids = []
-    for i in starts:
-        word = []
-        while token[i]:
-            word.append(ranks[token[i]])
-            i = after[i]
-        ids.append(word)
-    return ids
+class Merges:
+    """All merges over many words together, lowest rank first."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        pairs = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items()
+                 for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
+        left, right, merged = np.array(pairs, np.int64).reshape(-1, 3).T
+        order = np.argsort(left << 32 | right)
+        self.keys, self.merged = (left << 32 | right)[order], merged[order].astype(np.int32)
+        self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        # Merges after which the word may hold a lower one: these go one at a time in each word.
+        self.falling = set(left[merged < left].tolist()) | set(right[merged < right].tolist())
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair's merge, or NONE."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], NONE)
+
+    def apply(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, packed as 32-bit integers."""
+        if not words:
+            return []
+        data = np.frombuffer(b"\0".join([b"", *words, b""]), np.uint8)
+        ends = np.cumsum([0, *(len(w) + 1 for w in words)])
+        token, n = self.byte[data], len(data)
+        token[ends] = -1
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        rank = np.full(n, NONE, np.int32)  # of the pair that starts at each place
+        rank[:-1] = self.rank(token[:-1], token[1:])
+        fresh = np.zeros(n, bool)  # merged in this step
+        places: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def index(at: np.ndarray) -> None:
+            """File places under the rank of their pair."""
+            at = at[rank[at] != NONE]
+            if not len(at):
+                return
+            found = rank[at]
+            order = np.argsort(found, kind="stable")
+            at, found = at[order], found[order]
+            cuts = np.flatnonzero(found[1:] != found[:-1]) + 1
+            bounds = [0, *cuts.tolist(), len(at)]
+            for key, a, b in zip(found[bounds[:-1]].tolist(), bounds, bounds[1:]):
+                if key in places:
+                    places[key].append(at[a:b])
+                else:
+                    places[key] = [at[a:b]]
+                    heapq.heappush(queue, key)
+
+        index(np.arange(n))
+        while queue:
+            low = heapq.heappop(queue)
+            at = places.pop(low)
+            at = at[0] if len(at) == 1 else np.sort(np.concatenate(at))
+            at = at[rank[at] == low]
+            if low in self.falling and len(at) > 1:
+                word = np.searchsorted(ends, at)
+                first = np.append(True, word[1:] != word[:-1])
+                later, at = at[~first], at[first]
+                index(later)
+            elif len(at) > 1 and (touching := after[at[:-1]] == at[1:]).any():
+                run = np.arange(len(at))
+                run -= np.maximum.accumulate(np.where(np.append(False, touching), 0, run))
+                at = at[run % 2 == 0]
+            gone = after[at]
+            token[at], token[gone], rank[gone] = low, -2, NONE
+            after[at] = right = after[gone]
+            before[right] = at
+            left = before[at]
+            fresh[at] = True
+            left = left[~fresh[left]]
+            fresh[at] = False
+            rank[at], rank[left] = self.rank(token[at], token[right]), self.rank(token[left], token[after[left]])
+            index(np.concatenate([at, left]))
+        live = token >= 0
+        ids, bounds = token[live].tobytes(), (4 * np.cumsum(live)[ends]).tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 class Encoder:
     """Encodes and decodes with one set of ranks; keeps the chunks it has met."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks, self.chunks = ranks, {}
+        self.ranks, self.merges, self.chunks = ranks, Merges(ranks), {}
         self.token = {rank: token for token, rank in ranks.items()}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
         split = [CHUNK.findall(text) for text in texts]
-        new = {chunk: [word.encode() for word in WORD.findall(chunk)]
-               for chunk in set(chain.from_iterable(split)).difference(self.chunks)}
-        known = {word: [self.ranks[word]] if word in self.ranks else None for words in new.values() for word in words}
-        unknown = [word for word, ids in known.items() if ids is None]
-        known.update(zip(unknown, merge_words(unknown, self.ranks)))
-        self.chunks.update((chunk, list(chain.from_iterable(map(known.__getitem__, words)))) for chunk, words in new.items())
-        return [np.fromiter(chain.from_iterable(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in split]
+        new = {chunk: WORD.findall(chunk) for chunk in set(chain.from_iterable(split)).difference(self.chunks)}
+        words = {word: word.encode() for word in set(chain.from_iterable(new.values()))}
+        known = {word: np.int32(self.ranks[raw]).tobytes() for word, raw in words.items() if raw in self.ranks}
+        words = {word: raw for word, raw in words.items() if word not in known}
+        known.update(zip(words, self.merges.apply(list(words.values()))))
+        self.chunks.update((chunk, known[parts[0]] if len(parts) == 1 else b"".join(map(known.__getitem__, parts)))
+                           for chunk, parts in new.items())
+        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.token.__getitem__, ids.tolist()))
@@ -149,7 +182,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in slices(batches):
+        for batch in slices(batches, text, TEXT_AT_ONCE):
             found = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
             out = [*batch.columns, pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.empty(0, np.int32)]))]
@@ -168,7 +201,7 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in slices(batches):
+        for batch in batches:
             out = [encoder.decode(np.array(x or [], np.int32)) for x in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=schema.names)
 
