@@ -18,7 +18,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from paddock.llm.shared import mixed, signed, slices, stored, utf8
+from paddock.llm.shared import mixed, signed, slices, stored, utf8, whole_groups
 
 LENGTH = 100
 GRAM = 32
@@ -123,20 +123,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs sorted by hash, the spans whose windows occurred earlier; whole hashes at a time."""
-    names, held, size = ["doc", "start", "end"], [], 0
-    for batch in slices(batches, "piece"):
-        held.append(batch)
-        size += batch.column("piece").nbytes
-        if size < SUFFIX_BYTES:
-            continue
-        rows = pa.concat_batches(held)
-        hashes = rows.column("hash").to_numpy()
-        whole = int(np.searchsorted(hashes, hashes[-1]))  # the last hash may go on in the next batch
-        held, size = [rows.slice(whole)], rows.slice(whole).column("piece").nbytes
-        if whole:
-            yield pa.RecordBatch.from_arrays(repeats_in(rows.slice(0, whole)), names=names)
-    if held:
-        yield pa.RecordBatch.from_arrays(repeats_in(pa.concat_batches(held)), names=names)
+    for rows in whole_groups(batches, "hash", SUFFIX_BYTES):
+        yield pa.RecordBatch.from_arrays(repeats_in(rows), names=["doc", "start", "end"])
 
 
 def repeats_in(rows: pa.RecordBatch) -> list[pa.Array]:
