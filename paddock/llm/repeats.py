@@ -1,6 +1,6 @@
 """Removing byte strings of 100 bytes or more that already occurred earlier in a corpus.
 
-Every 100-byte window is filed under its smallest 32-byte gram hash, so equal windows
+Every 100-byte window is filed under its smallest 24-byte gram hash, so equal windows
 always meet under one hash.  Neighbouring windows with the same hash travel as one run.
 First only hashes are exchanged, to find those that occur more than once; then the text
 of those runs.  There the windows are put in suffix order, in which an earlier equal
@@ -18,10 +18,10 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from paddock.llm.shared import mixed, signed, slices, stored, utf8, whole_groups
+from paddock.llm.shared import mixed, signed, slices, utf8, whole_groups
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 PIECE = 1 << 20  # longer texts are hashed in pieces of this many bytes
 RUNS_AT_ONCE = 500_000
 SUFFIX_BYTES = 1 << 20
@@ -34,7 +34,7 @@ def runs_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     """
     h = text.astype(np.uint64) + np.uint64(1)
     for k, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9),
-                      (8, 0xD6E8FEB86659FD93), (16, 0xA0761D6478BD642F)):
+                      (8, 0xD6E8FEB86659FD93), (8, 0xA0761D6478BD642F)):
         h = h[:-k] * np.uint64(factor) + (h[k:] ^ (h[k:] >> np.uint64(31)))
     grams = h = mixed(h)
     width, k = LENGTH - GRAM + 1, 1
@@ -51,6 +51,11 @@ def runs_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return h, start, n, first != last
 
 
+def packed(start: np.ndarray, n: np.ndarray, repeated: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """A run's place and state in one long, which halves what is exchanged."""
+    return start.astype(np.int64) << 23 | n.astype(np.int64) << 2 | repeated.astype(np.int64) << 1 | later
+
+
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs with at most one row for each hash in need of others; further ones are known to repeat."""
     found: list[list[np.ndarray]] = []
@@ -62,11 +67,8 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         h = h[order]
         new = np.append(True, h[1:] != h[:-1])
         repeated = ~new | np.append(~new[1:], False) | periodic[order]
-        # What is known to repeat needn't meet the others: it is dealt anywhere.
-        place = np.where(new, signed(h), signed(mixed(np.arange(len(h), dtype=np.uint64) ^ h)))
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            place, signed(h), repeated, doc[order], start[order].astype(np.int64), n[order].astype(np.int32))],
-            names=["place", "hash", "repeated", "doc", "start", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(signed(h)), pa.array(doc[order]), pa.array(
+            packed(start[order], n[order], repeated, ~new))], names=["hash", "doc", "run"])
 
     for batch in slices(batches, "text"):
         for doc, text in zip(batch.column("doc").to_pylist(), utf8(batch.column("text"))):
@@ -82,18 +84,19 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by place, those that repeat here or are known to; one row is carried over."""
+    """Of runs sorted by hash, those that repeat here or are known to; one row is carried over."""
     last = None
     for batch in batches:
         batch = batch if last is None else pa.concat_batches([last, batch])
-        place, known = batch.column("place").to_numpy(), batch.column("repeated").to_numpy(zero_copy_only=False)
-        if len(place):
-            same = place[1:] == place[:-1]
-            known = known | np.append(same, False) | np.append(False, same)
-            last = batch.slice(len(place) - 1).set_column(2, "repeated", pa.array(known[-1:]))
-            yield batch.slice(0, len(place) - 1).filter(pa.array(known[:-1])).select(["hash", "doc", "start", "n"])
+        if batch.num_rows:
+            hashes, run = batch.column("hash").to_numpy(), batch.column("run").to_numpy()
+            same = hashes[1:] == hashes[:-1]
+            run = run | (np.append(same, False) | np.append(False, same)).astype(np.int64) << 1
+            batch = batch.set_column(2, "run", pa.array(run))
+            last = batch.slice(len(run) - 1)
+            yield batch.slice(0, len(run) - 1).filter(pa.array(run[:-1] & 2 > 0))
     if last is not None:
-        yield last.filter(last.column("repeated")).select(["hash", "doc", "start", "n"])
+        yield last.filter(pa.array(last.column("run").to_numpy() & 2 > 0))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = utf8(batch.column("text"))
         runs = batch.column("runs")
         bounds, fields = runs.offsets.to_numpy(), runs.values.flatten()
-        hashes, starts, counts = (x.to_numpy() for x in fields)
+        hashes, packed_runs = (x.to_numpy() for x in fields)
+        starts, counts = packed_runs >> 23, packed_runs >> 2 & (1 << 21) - 1
         docs = batch.column("doc").to_numpy()
         for i in np.argsort(docs, kind="stable").tolist():
             a, b = bounds[i], bounds[i + 1]
@@ -175,19 +179,21 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     """``(doc, n_bytes, n_removed, n_spans, kept)``: each text without what occurred earlier.
 
     A byte goes if it lies in a 100-byte string that also starts earlier: in a smaller
-    ``doc``, or earlier in the same text.  ``doc`` is a unique long.  ``kept`` is binary, as
+    ``doc``, or earlier in the same text.  ``doc`` is a unique long; rows without it are left out.  ``kept`` is binary, as
     a cut may fall inside a character.  Null texts count as empty; texts under 100 bytes stay.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-    hashed = rows.mapInArrow(_hashed, "place long, hash long, repeated boolean, doc long, start long, n int")
-    runs = (hashed.repartition(parts, "place").sortWithinPartitions("place")
-            .mapInArrow(_repeated, "hash long, doc long, start long, n int"))
-    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("hash", "start", "n")).alias("runs"))
+    # Both joins below read one exchange of the texts.
+    rows = docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
+    # What is known to repeat needn't meet the others: it is dealt by document, so no hash is hot.
+    place = F.when(F.col("run") % 2 == 1, F.xxhash64("doc", "run")).otherwise(F.col("hash"))
+    runs = (rows.mapInArrow(_hashed, "hash long, doc long, run long").repartition(parts, place)
+            .sortWithinPartitions("hash").mapInArrow(_repeated, "hash long, doc long, run long"))
+    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("hash", "run")).alias("runs"))
     pieces = (rows.join(runs.hint("shuffle_hash"), "doc")
               .mapInArrow(_pieces, "hash long, doc long, start long, n int, piece binary"))
-    cut = stored(pieces.repartition(parts, "hash").sortWithinPartitions("hash")
-                 .mapInArrow(_cut, "doc long, start long, end long"))
+    cut = (pieces.repartition(parts, "hash").sortWithinPartitions("hash")
+           .mapInArrow(_cut, "doc long, start long, end long"))
     cut = cut.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     schema = T.StructType([T.StructField(doc, T.LongType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
