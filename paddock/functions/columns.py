@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid start-of-race clock time: two-digit hour 00-23, minute 00-59, second 00-59.
-CLOCK_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # A lap or session time as minutes:seconds.millis, such as 1:23.456.
-LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 # The text placeholder the feeds use for a missing value.
 PLACEHOLDER = "\\N"
@@ -56,7 +56,7 @@ def lap_time_ms(c: str | Column) -> Column:
     minutes = F.regexp_extract(c, LAP_TIME_PATTERN, 1)
     seconds = F.regexp_extract(c, LAP_TIME_PATTERN, 2).cast("bigint")
     millis = F.regexp_extract(c, LAP_TIME_PATTERN, 3).cast("bigint")
-    value = minutes.try_cast("bigint") * 60000 + seconds * 1000 + millis
+    value = F.try_add(F.try_multiply(minutes.try_cast("bigint"), F.lit(60000)), seconds * 1000 + millis)
     return F.when(c.rlike(LAP_TIME_PATTERN), value)
 
 

@@ -1,9 +1,6 @@
 """Table writes, views and relational building blocks."""
 
 from paddock.operators.relational import (
-    BROADCAST_ROW_LIMIT,
-    affected_groups,
-    bounded_broadcast,
     latest_date,
     latest_per_key,
     latest_snapshot,
@@ -28,7 +25,7 @@ from paddock.operators.tables import (
 )
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT", "affected_groups", "bounded_broadcast", "latest_date", "latest_per_key",
+    "latest_date", "latest_per_key",
     "latest_snapshot", "rank_within", "repeat_counts", "align_to", "create_table_as_select",
     "declare_external_table", "drop_partitions_then_append", "drop_table",
     "dynamic_partition_overwrite", "global_temp_view", "insert_by_name", "move_column_last",

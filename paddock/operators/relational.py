@@ -6,8 +6,6 @@
   broadcast the per-key dates when they are small and shuffle otherwise.
 * ``latest_snapshot`` keeps a dimension's newest delivery; the newest date is one
   scalar, so the filter is a literal that reaches the Parquet scan.
-* ``bounded_broadcast`` broadcasts a side only after proving it has at most
-  ``max_rows`` rows; beyond that the planner keeps its own choice.
 """
 
 from __future__ import annotations
@@ -15,32 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension snapshots (circuits, constructors, one delivery of drivers or races) and
-# lists of seasons stay far below this; above it a join shuffles instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it provably holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows and stops.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def latest_per_key(df: DataFrame, key: str, date_col: str = "file_date") -> DataFrame:
     """Rows whose ``date_col`` is the greatest for their ``key``; NULL keys form one group.
 
-    The delivery date (``yyyy-MM-dd``) is aggregated as a fixed-width date, so the
-    per-key maximum is a hash aggregate with map-side combining; the per-key dates
-    are then semi-joined back (broadcast by adaptive execution when small), so the
-    rows themselves are never shuffled.
+    Deliveries are compared as text, whatever they are called.  The distinct pairs of key
+    and delivery are found first, by a hash aggregate with map-side combining, so the rows
+    are neither sorted nor shuffled for the maximum; the few latest pairs are then
+    semi-joined back (broadcast by adaptive execution when small).
     """
-    day = F.col(date_col).try_cast("date")
-    latest = df.groupBy(F.col(key).alias("__key")).agg(F.max(day).alias("__latest"))
-    cond = df[key].eqNullSafe(latest["__key"]) & (day == latest["__latest"])
+    pairs = df.select(F.col(key).alias("__key"), F.col(date_col).alias("__date")).distinct()
+    latest = pairs.groupBy("__key").agg(F.max("__date").alias("__latest"))
+    cond = df[key].eqNullSafe(latest["__key"]) & (df[date_col] == latest["__latest"])
     return df.join(latest, cond, "left_semi")
 
 
@@ -65,15 +49,6 @@ def latest_snapshot(df: DataFrame, date_col: str = "file_date") -> DataFrame:
     return df.filter(F.col(date_col) == F.lit(newest))
 
 
-def affected_groups(df: DataFrame, key: str, changed: DataFrame) -> DataFrame:
-    """All rows of every ``key`` group that has a changed row (e.g. seasons a delivery touched).
-
-    The changed keys are distinct and few (seasons), so they are broadcast after a size check.
-    """
-    keys = bounded_broadcast(changed.select(key).distinct())
-    return df.join(keys, key, "left_semi")
-
-
 def rank_within(partition: list[str] | None, order: list[Column]) -> Column:
     """``rank()`` (ties share a rank, the next rank skips) over an optional partition."""
     window = Window.orderBy(*order) if not partition else Window.partitionBy(*partition).orderBy(*order)

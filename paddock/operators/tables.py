@@ -125,8 +125,12 @@ def create_table_as_select(spark: SparkSession, table: str, query: DataFrame | s
 
 
 def declare_external_table(spark: SparkSession, table: str, schema_ddl: str, location: str) -> None:
-    """An empty external Parquet table with a declared schema, stored at ``location``."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet LOCATION '{location}'")
+    """An external Parquet table with a declared schema, stored at ``location``.
+
+    An earlier declaration of the same name is replaced; its files stay where they are.
+    """
+    drop_table(spark, table)
+    spark.sql(f"CREATE TABLE {table} ({schema_ddl}) USING parquet LOCATION '{location}'")
 
 
 def insert_by_name(df: DataFrame, table: str, overwrite: bool = False) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import all_null
-from paddock.operators.relational import bounded_broadcast, repeat_counts
+from paddock.operators.relational import repeat_counts
 from paddock.plans import state
 from paddock.sources.feeds import DIMENSIONS, FEEDS, RESULTS
 from paddock.sources.layouts import FeedTables
@@ -31,7 +31,7 @@ def join_orphans_audit(results: DataFrame, races: DataFrame, drivers: DataFrame,
         .select("circuitId", "file_date").distinct().withColumn("circuit_ok", F.lit(1))
     race_keys = (races.where(F.col("raceId").isNotNull())
                  .select("raceId", "circuitId", "file_date")
-                 .join(bounded_broadcast(circuit_ids), ["circuitId", "file_date"], "left")
+                 .join(circuit_ids, ["circuitId", "file_date"], "left")
                  .groupBy("raceId", "file_date")
                  .agg(F.max(F.coalesce("circuit_ok", F.lit(0))).alias("circuit_ok"))
                  .withColumn("race_ok", F.lit(1)))
@@ -40,9 +40,9 @@ def join_orphans_audit(results: DataFrame, races: DataFrame, drivers: DataFrame,
     team_keys = constructors.where(F.col("constructorId").isNotNull()) \
         .select("constructorId", "file_date").distinct().withColumn("constructor_ok", F.lit(1))
     checked = (results.select("raceId", "driverId", "constructorId", "file_date")
-               .join(bounded_broadcast(race_keys), ["raceId", "file_date"], "left")
-               .join(bounded_broadcast(driver_keys), ["driverId", "file_date"], "left")
-               .join(bounded_broadcast(team_keys), ["constructorId", "file_date"], "left"))
+               .join(race_keys, ["raceId", "file_date"], "left")
+               .join(driver_keys, ["driverId", "file_date"], "left")
+               .join(team_keys, ["constructorId", "file_date"], "left"))
     race_missing = F.col("race_ok").isNull()
     flags = checked.select(
         "file_date",

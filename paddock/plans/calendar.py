@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import PLACEHOLDER, is_clock_time
-from paddock.operators.relational import bounded_broadcast, latest_snapshot
+from paddock.operators.relational import latest_snapshot
 from paddock.plans import state
 from paddock.sources.layouts import FeedTables
 
@@ -20,14 +20,14 @@ def circuit_races_in_year(circuits: DataFrame, races: DataFrame, race_year: int)
     season = races.where(F.col("race_year") == race_year).select(
         "circuit_id", F.col("name").alias("race_name"), "round")
     c = circuits.select("circuit_id", F.col("name").alias("circuit_name"), "location", "country")
-    return (c.join(bounded_broadcast(season), "circuit_id", "inner")
+    return (c.join(season, "circuit_id", "inner")
              .select("circuit_name", "location", "country", "race_name", "round"))
 
 
 def circuits_without_races(circuits: DataFrame, races: DataFrame, race_year: int) -> DataFrame:
     """Circuits no race of the season points at; a NULL circuit id matches nothing and stays."""
     season = races.where(F.col("race_year") == race_year).select("circuit_id")
-    return circuits.join(bounded_broadcast(season), "circuit_id", "left_anti").select(*CIRCUIT_COLUMNS)
+    return circuits.join(season, "circuit_id", "left_anti").select(*CIRCUIT_COLUMNS)
 
 
 def early_rounds(races: DataFrame, race_year: int, max_round: int) -> DataFrame:
@@ -38,7 +38,7 @@ def early_rounds(races: DataFrame, race_year: int, max_round: int) -> DataFrame:
 def season_calendar(races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Every race with its circuit's name and country, in calendar order (NULLs last)."""
     c = circuits.select("circuit_id", F.col("name").alias("circuit_name"), "country")
-    joined = races.join(bounded_broadcast(c), "circuit_id", "left")
+    joined = races.join(c, "circuit_id", "left")
     return (joined.select("race_year", "round", "race_id", F.col("name").alias("race_name"),
                           "race_timestamp", "circuit_name", "country")
                   .orderBy(F.col("race_year").asc_nulls_last(), F.col("round").asc_nulls_last(),

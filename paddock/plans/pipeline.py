@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,15 +182,15 @@ def _delivered_results(spark: SparkSession, layers: Layers, file_date: str, sour
     return spark.table(layers.processed("results")).where(F.col("file_date") == F.lit(file_date))
 
 
-def _drop_moved_races(spark: SparkSession, table: str, written: list) -> None:
-    """Drop partitions of the written races that sit under another season.
+def _drop_moved_races(spark: SparkSession, table: str, written: list) -> set:
+    """Drop partitions of the written races that sit under another season; returns those seasons.
 
     A race whose season changed in a later delivery would otherwise keep its old
     partition.  Partition names come from the catalog (metadata only); the races of
     one delivery are a short list.
     """
     if not written or not table_exists(spark, table):
-        return
+        return set()
     new_year = {str(race): ("__HIVE_DEFAULT_PARTITION__" if year is None else str(year))
                 for race, year in written}
     listing = spark.sql(f"SHOW PARTITIONS {table}").select(
@@ -202,14 +203,14 @@ def _drop_moved_races(spark: SparkSession, table: str, written: list) -> None:
     if stale:
         specs = ", ".join(f"PARTITION (race_year = '{p['race_year']}', race_id = '{p['race_id']}')" for p in stale)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    return {None if p["race_year"] == "__HIVE_DEFAULT_PARTITION__" else int(p["race_year"]) for p in stale}
 
 
 def rebuild_scores(spark: SparkSession, layers: Layers) -> None:
     """Rebuild calculated_race_results from the processed tables (overwrites on a rerun)."""
     p = layers.processed
     scores = presentation.scores(spark.table(p("results")), spark.table(p("drivers")),
-                                 spark.table(p("constructors")), spark.table(p("races")),
-                                 check_sizes=False)
+                                 spark.table(p("constructors")), spark.table(p("races")))
     create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
 
 
@@ -220,18 +221,18 @@ def _refresh(spark: SparkSession, layers: Layers, file_date: str, created_at=Non
     results = _delivered_results(spark, layers, file_date, source)
     wide = join_wide(results, spark.table(p("races")), spark.table(p("constructors")),
                      spark.table(p("drivers")), spark.table(p("circuits")),
-                     same_delivery=False, created_at=created_at, check_sizes=False).persist()
+                     same_delivery=False, created_at=created_at).persist()
     try:
         # Races and seasons of one delivery: short lists, read to the driver so the
         # later scans prune partitions by literal values.
         written = [(r.race_id, r.race_year) for r in wide.select("race_id", "race_year").distinct().collect()]
-        rr_table = layers.presentation("race_results")
+        rr_table, left = layers.presentation("race_results"), set()
         if written or not table_exists(spark, rr_table):
-            _drop_moved_races(spark, rr_table, written)
+            left = _drop_moved_races(spark, rr_table, written)
             replace_partitions(wide, rr_table, RACE_RESULTS_KEYS)
             # The delivery's rows may belong to another session (a stream's micro-batch).
             spark.catalog.refreshTable(rr_table)
-        seasons = sorted({year for _, year in written}, key=lambda y: (y is None, y))
+        seasons = sorted({year for _, year in written} | left, key=lambda y: (y is None, y))
         _rerank_seasons(spark, layers, seasons)
         if with_scores:
             rebuild_scores(spark, layers)
@@ -258,6 +259,10 @@ def _rerank_seasons(spark: SparkSession, layers: Layers, seasons: list) -> None:
                            layers.presentation("driver_standings"), "race_year")
         replace_partitions(presentation.constructor_standings(rows),
                            layers.presentation("constructor_standings"), "race_year")
+        emptied = set(seasons) - {r.race_year for r in rows.select("race_year").distinct().collect()}
+        for season, name in product(emptied, names):
+            value = "NULL" if season is None else season
+            spark.sql(f"ALTER TABLE {layers.presentation(name)} DROP IF EXISTS PARTITION (race_year = {value})")
     finally:
         rows.unpersist()
 
@@ -390,7 +395,7 @@ def bootstrap(spark: SparkSession, source, layers: Layers, data_source: str = ""
                            layers.presentation("constructor_standings"), "race_year")
         scores = presentation.scores(frames["results"], spark.table(layers.processed("drivers")),
                                      spark.table(layers.processed("constructors")),
-                                     spark.table(layers.processed("races")), check_sizes=False)
+                                     spark.table(layers.processed("races")))
         create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
 
         written = joined.groupBy("file_date").agg(

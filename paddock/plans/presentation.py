@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score
-from paddock.operators.relational import bounded_broadcast, latest_snapshot, rank_within
+from paddock.operators.relational import latest_snapshot, rank_within
 from paddock.plans import state
 from paddock.sources.feeds import FEEDS, to_processed
 from paddock.sources.layouts import FeedTables
@@ -47,22 +47,20 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 
 
 def scores(results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame,
-           cutoff: int = 10, check_sizes: bool = True) -> DataFrame:
+           cutoff: int = 10) -> DataFrame:
     """Top-``cutoff`` finishes with ``normalized_point = cutoff + 1 - position``.
 
     A score independent of each era's points scale.  Inner joins by id; repeated
-    dimension ids multiply rows.  Dimensions are broadcast after a row-count check
-    (or, with ``check_sizes=False``, by the planner's size threshold).
+    dimension ids multiply rows.
     """
-    small = bounded_broadcast if check_sizes else (lambda df: df)
     r = results.where(F.col("position") <= cutoff).select(
         "race_id", "driver_id", "constructor_id", "position", "points")
     d = drivers.select("driver_id", F.col("name").alias("driver_name"))
     c = constructors.select("constructor_id", F.col("name").alias("team_name"))
     ra = races.select("race_id", "race_year")
-    joined = (r.join(small(ra), "race_id")
-               .join(small(c), "constructor_id")
-               .join(small(d), "driver_id"))
+    joined = (r.join(ra, "race_id")
+               .join(c, "constructor_id")
+               .join(d, "driver_id"))
     return joined.select("race_year", "team_name", "driver_name", "position", "points",
                          position_score("position", cutoff).alias("normalized_point"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import audit_timestamp
 from paddock.operators.relational import (
-    bounded_broadcast,
     latest_per_key,
     latest_per_key_window,
     latest_snapshot,
@@ -45,18 +44,14 @@ def all_deliveries(source, feed: str, data_source: str = "", ingested_at=None) -
 
 
 def join_wide(results: DataFrame, races: DataFrame, constructors: DataFrame, drivers: DataFrame,
-              circuits: DataFrame, same_delivery: bool, created_at=None,
-              check_sizes: bool = True) -> DataFrame:
+              circuits: DataFrame, same_delivery: bool, created_at=None) -> DataFrame:
     """Processed results joined to races, circuits, constructors and drivers (inner joins).
 
     With ``same_delivery`` each row only meets dimension rows of its own ``file_date``;
-    that is how one delivery's refresh sees the snapshots loaded with it.  Dimension
-    sides are broadcast after a row-count check, so the fact side is never shuffled
-    for them.  Stored dimension tables carry file-size statistics; for them
-    ``check_sizes=False`` leaves the choice to the planner's size threshold and to
-    adaptive execution, saving the counting jobs.
+    that is how one delivery's refresh sees the snapshots loaded with it.  Whether a
+    dimension is broadcast is left to the planner's size threshold and to adaptive
+    execution, which know its bytes.
     """
-    small = bounded_broadcast if check_sizes else (lambda df: df)
     extra = ["file_date"] if same_delivery else []
     r = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                        F.col("time").alias("race_time"), "points", "position", "file_date")
@@ -67,10 +62,10 @@ def join_wide(results: DataFrame, races: DataFrame, constructors: DataFrame, dri
     dr = drivers.select("driver_id", F.col("name").alias("driver_name"),
                         F.col("number").alias("driver_number"),
                         F.col("nationality").alias("driver_nationality"), *extra)
-    race_circuit = ra.join(small(ci), ["circuit_id", *extra], "inner")
-    joined = (r.join(small(race_circuit), ["race_id", *extra], "inner")
-               .join(small(co), ["constructor_id", *extra], "inner")
-               .join(small(dr), ["driver_id", *extra], "inner"))
+    race_circuit = ra.join(ci, ["circuit_id", *extra], "inner")
+    joined = (r.join(race_circuit, ["race_id", *extra], "inner")
+               .join(co, ["constructor_id", *extra], "inner")
+               .join(dr, ["driver_id", *extra], "inner"))
     return joined.select(*[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],
                          audit_timestamp(created_at).alias("created_date")).select(*RACE_RESULTS_COLUMNS)
 

@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.sources.feeds import FEEDS, Feed
@@ -66,28 +67,27 @@ class DatedFolders:
             reader = reader.option(key, value)
         return reader
 
-    def _load(self, feed: Feed, path: str) -> DataFrame:
-        reader = self._reader(feed)
-        return reader.csv(path) if feed.raw_format == "csv" else reader.json(path)
+    def _load(self, feed: Feed, folder: str, file_date: Column) -> DataFrame:
+        """The feed's files in ``folder``; no rows where the provider sent none."""
+        reader, path = self._reader(feed), f"{self.root}/{folder}/{feed.raw_path}"
+        try:
+            rows = reader.csv(path) if feed.raw_format == "csv" else reader.json(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], f"{feed.schema}, file_date STRING")
+        return rows.withColumn("file_date", file_date)
 
     def read_delivery(self, feed: Feed | str, file_date: str) -> DataFrame:
         feed = FEEDS[feed] if isinstance(feed, str) else feed
-        df = self._load(feed, f"{self.root}/{file_date}/{feed.raw_path}")
-        return df.withColumn("file_date", F.lit(file_date))
+        return self._load(feed, file_date, F.lit(file_date))
 
     def read(self, feed: Feed | str) -> DataFrame:
         feed = FEEDS[feed] if isinstance(feed, str) else feed
-        df = self._load(feed, f"{self.root}/*/{feed.raw_path}")
-        return df.withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1))
+        return self._load(feed, "*", F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1))
 
     def deliveries(self, feeds=None) -> list[str]:
-        feeds = [FEEDS[f] if isinstance(f, str) else f for f in (feeds or FEEDS.values())]
-        parts = []
-        for feed in feeds:
-            df = self._load(feed, f"{self.root}/*/{feed.raw_path}")
-            parts.append(df.select(F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1)
-                                   .alias("file_date")))
-        dates = reduce(DataFrame.union, parts).distinct()
+        dates = reduce(DataFrame.union, [self.read(f).select("file_date") for f in (feeds or FEEDS.values())]).distinct()
         return sorted(r.file_date for r in dates.collect())
 
     def raw_table_ddl(self, feed: Feed) -> tuple[str, str, dict]:
