@@ -28,8 +28,8 @@ WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Boundaries of these chunks are always boundaries of words too.
 CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_CHUNKS = 600_000
-TEXT_AT_ONCE = 8 << 20
+CACHED_CHUNKS = 250_000
+TEXT_AT_ONCE = 3 << 20
 NONE = np.iinfo(np.int32).max
 
 
