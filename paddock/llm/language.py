@@ -123,7 +123,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Fit on about ``training_rows`` of the labelled texts, dealt evenly over the languages.
 
     Rows without text or language are left out.  The choice depends on the texts alone, so
-    a rerun trains on the same rows.  One task fits the model; the bound keeps it small.
+    a rerun trains on the same rows in the same order.  One task fits the model; the bound keeps it small.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
@@ -135,11 +135,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     limit = F.try_element_at(F.create_map(*[F.lit(x) for pair in share.items() for x in pair]), F.col("lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, langs = [], []
-        for batch in batches:
-            texts += batch.column("text").to_pylist()
-            langs += batch.column("lang").to_pylist()
-        model = fit(texts, langs)
+        rows = sorted(row for batch in batches for row in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()))
+        model = fit([t for t, _ in rows], [x for _, x in rows])
         yield pa.RecordBatch.from_pydict({"languages": [model.languages], "temperature": [model.temperature],
                                           "weights": [model.weights.astype(np.float32).tobytes()],
                                           "idf": [model.idf.astype(np.float32).tobytes()]})

@@ -112,7 +112,7 @@ def score_quality(docs: DataFrame, text: str = "text", training_rows: int = TRAI
     total = max(sum(r["n"] for r in found), 1)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [t for batch in batches for t in utf8(batch.column("text"))]
+        texts = sorted(t for batch in batches for t in utf8(batch.column("text")) if t is not None)
         weights = fit(texts, [chance[votes(t)] for t in texts])
         yield pa.RecordBatch.from_pydict({"weights": [weights.astype(np.float32).tobytes()]})
 
