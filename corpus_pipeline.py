@@ -16,9 +16,9 @@ from paddock.session import work_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter and those whose language stays doubtful."""
+    """Drop documents in which no language can be told, as they have no letter."""
     found = language.identify(docs, language.train(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
