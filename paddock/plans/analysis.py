@@ -156,7 +156,7 @@ def run_top_teams_by_year(spark: SparkSession, root: str, k: int = 5,
 
 
 def run_season_summary(spark: SparkSession, root: str, race_year: int = 2020) -> DataFrame:
-    return season_summary(presentation.final_race_results(spark, root), race_year)
+    return season_summary(presentation.final_race_results(spark, root, seasons=[race_year]), race_year)
 
 
 def run_driver_season_totals(spark: SparkSession, root: str, race_year: int = 2020,
@@ -165,24 +165,25 @@ def run_driver_season_totals(spark: SparkSession, root: str, race_year: int = 20
     if driver_name is None:
         drivers = to_processed(latest_snapshot(FeedTables(spark, root).read("drivers")), FEEDS["drivers"])
         driver_name = (drivers.where(F.col("driver_id") == 1).agg(F.min("name")).first()[0])
-    return driver_season_totals(presentation.final_race_results(spark, root), race_year, driver_name)
+    return driver_season_totals(presentation.final_race_results(spark, root, seasons=[race_year]), race_year, driver_name)
 
 
 def run_points_races_by_driver(spark: SparkSession, root: str, race_year: int = 2020) -> DataFrame:
-    return points_races_by_driver(presentation.final_race_results(spark, root), race_year)
+    return points_races_by_driver(presentation.final_race_results(spark, root, seasons=[race_year]), race_year)
 
 
 def run_points_races_by_year_driver(spark: SparkSession, root: str,
                                     race_years=(2019, 2020)) -> DataFrame:
-    return points_races_by_year_driver(presentation.final_race_results(spark, root), list(race_years))
+    return points_races_by_year_driver(presentation.final_race_results(spark, root, seasons=list(race_years)),
+                                       list(race_years))
 
 
 def run_season_points_rank(spark: SparkSession, root: str, race_years=(2019, 2020)) -> DataFrame:
-    return season_points_rank(presentation.final_race_results(spark, root), list(race_years))
+    return season_points_rank(presentation.final_race_results(spark, root, seasons=list(race_years)), list(race_years))
 
 
 def run_drivers_per_nationality(spark: SparkSession, root: str, race_year: int = 2020) -> DataFrame:
-    return drivers_per_nationality(presentation.final_race_results(spark, root), race_year)
+    return drivers_per_nationality(presentation.final_race_results(spark, root, seasons=[race_year]), race_year)
 
 
 def run_points_by_nationality(spark: SparkSession, root: str) -> DataFrame:
@@ -198,5 +199,5 @@ def run_season_results(spark: SparkSession, root: str, race_year: int = 2020) ->
     """One season's wide results, the season bound as a query parameter (never spliced in)."""
     return spark.sql("SELECT * FROM {rr} WHERE race_year = :race_year",
                      args={"race_year": race_year},
-                     rr=presentation.final_race_results(spark, root))
+                     rr=presentation.final_race_results(spark, root, seasons=[race_year]))
 

@@ -135,47 +135,27 @@ def redelivered_races(results: DataFrame) -> DataFrame:
 def dimension_changes(raw: DataFrame, key: str, feed_name: str) -> DataFrame:
     """Ids added, removed and changed between each delivery and the one before it.
 
-    An id's version is its set of distinct rows.  Versions are compared exactly by
-    anti-joining the distinct rows of consecutive deliveries on every column
-    (NULL-safe), so no hashing or collecting of row sets is needed.
+    An id's version is its set of distinct rows.  Every row counts as present in its own
+    delivery and as earlier in the next one; a row that is only one of the two makes its id
+    differ there.  So one aggregate by whole row, one by id and one by delivery answer all.
     """
     data_cols = [c for c in raw.columns if c != "file_date"]
-    rows = raw.distinct()
-    # One row per delivery with its predecessor: a short list, ordered in one partition.
-    chain = rows.select("file_date").distinct().select(
-        "file_date", F.lag("file_date").over(Window.orderBy("file_date")).alias("prev"))
-    chain = F.broadcast(chain.where(F.col("prev").isNotNull()))
-
-    # Rows of each delivery D, and the rows of D's predecessor relabelled with D.
-    cur = rows.join(chain, "file_date", "inner").select(*data_cols, "file_date")
-    old = (rows.withColumnRenamed("file_date", "prev").join(chain, "prev", "inner")
-           .select(*[F.col(c).alias(f"o_{c}") for c in data_cols], F.col("file_date").alias("o_file_date")))
-
-    same_row = reduce(lambda acc, c: acc & F.col(c).eqNullSafe(F.col(f"o_{c}")), data_cols,
-                      F.col("file_date") == F.col("o_file_date"))
-    same_id = F.col(key).eqNullSafe(F.col(f"o_{key}")) & (F.col("file_date") == F.col("o_file_date"))
-
-    ids_cur = cur.select(key, "file_date").distinct()
-    ids_old = old.select(f"o_{key}", "o_file_date").distinct()
-    added = ids_cur.join(ids_old, same_id, "left_anti")
-    removed = ids_old.join(ids_cur, same_id, "left_anti").select(F.col("o_file_date").alias("file_date"))
-    both = ids_cur.join(ids_old, same_id, "left_semi")
-    new_rows = cur.join(old, same_row, "left_anti").select(key, "file_date")
-    gone_rows = old.join(cur, same_row, "left_anti").select(
-        F.col(f"o_{key}").alias(key), F.col("o_file_date").alias("file_date"))
-    differing = (new_rows.unionByName(gone_rows).distinct()
-                 .select(F.col(key).alias(f"o_{key}"), F.col("file_date").alias("o_file_date")))
-    changed = both.join(differing, same_id, "left_semi")
-
-    def per_date(df, name):
-        return df.groupBy("file_date").agg(F.count(F.lit(1)).alias(name))
-
-    out = (chain.select("file_date")
-           .join(per_date(added, "added"), "file_date", "left")
-           .join(per_date(removed, "removed"), "file_date", "left")
-           .join(per_date(changed, "changed"), "file_date", "left"))
-    return out.select(F.lit(feed_name).alias("feed"), "file_date",
-                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("added", "removed", "changed")])
+    # One row per delivery with its neighbours: a short list, ordered in one partition.
+    order = Window.orderBy("file_date")
+    chain = F.broadcast(raw.select("file_date").distinct().select(
+        "file_date", F.lag("file_date").over(order).alias("prev"), F.lead("file_date").over(order).alias("next")))
+    now = F.when(F.col("prev").isNotNull(), F.struct(F.col("file_date").alias("at"), F.lit(True).alias("now")))
+    earlier = F.when(F.col("next").isNotNull(), F.struct(F.col("next").alias("at"), F.lit(False).alias("now")))
+    seen = (raw.join(chain, "file_date").select(*data_cols, F.explode(F.array_compact(F.array(now, earlier))).alias("seen"))
+            .groupBy(*data_cols, F.col("seen.at").alias("file_date"))
+            .agg(F.bool_or("seen.now").alias("now"), F.bool_or(~F.col("seen.now")).alias("earlier")))
+    ids = seen.groupBy("file_date", key).agg(
+        F.bool_or("now").alias("now"), F.bool_or("earlier").alias("earlier"),
+        F.bool_or(F.col("now") != F.col("earlier")).alias("differs"))
+    return ids.groupBy("file_date").agg(
+        F.count_if(~F.col("earlier")).alias("added"), F.count_if(~F.col("now")).alias("removed"),
+        F.count_if(F.col("now") & F.col("earlier") & F.col("differs")).alias("changed"),
+    ).select(F.lit(feed_name).alias("feed"), "file_date", "added", "removed", "changed")
 
 
 def dimension_key_conflicts(raw: DataFrame, key: str, feed_name: str) -> DataFrame:

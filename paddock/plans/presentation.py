@@ -76,8 +76,9 @@ def race_report(race_results: DataFrame, race_year: int, circuit_location: str)
 # Final-state frames read from feed tables
 
 
-def final_race_results(spark: SparkSession, root: str, created_at=None) -> DataFrame:
-    return state.final_race_results(FeedTables(spark, root), created_at)
+def final_race_results(spark: SparkSession, root: str, created_at=None,
+                       seasons: list[int] | None = None) -> DataFrame:
+    return state.final_race_results(FeedTables(spark, root), created_at, seasons)
 
 
 def final_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -92,10 +93,9 @@ def final_scores(spark: SparkSession, root: str) -> DataFrame:
 def run_race_report(spark: SparkSession, root: str, race_year: int = 2020,
                     circuit_location: str | None = None) -> DataFrame:
     """Race report; without a location, the season's first location in code-point order."""
-    rr = final_race_results(spark, root)
+    rr = final_race_results(spark, root, seasons=[race_year])
     if circuit_location is None:
-        circuit_location = (rr.where(F.col("race_year") == race_year)
-                              .agg(F.min("circuit_location")).first()[0])
+        circuit_location = rr.agg(F.min("circuit_location")).first()[0]
     return race_report(rr, race_year, circuit_location)
 
 

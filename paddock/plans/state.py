@@ -70,12 +70,22 @@ def join_wide(results: DataFrame, races: DataFrame, constructors: DataFrame, dri
                          audit_timestamp(created_at).alias("created_date")).select(*RACE_RESULTS_COLUMNS)
 
 
-def final_race_results(source, created_at=None) -> DataFrame:
-    """The wide results table after every delivery (see ``plans.presentation``)."""
-    joined = join_wide(all_deliveries(source, "results"), all_deliveries(source, "races"),
+def final_race_results(source, created_at=None, seasons: list[int] | None = None) -> DataFrame:
+    """The wide results table after every delivery (see ``plans.presentation``).
+
+    With ``seasons`` only their rows are returned, and only races that some snapshot lists
+    in one of them are joined.  All deliveries of those races count, so a race that moved
+    to another season is found there and not in its old one.
+    """
+    results = all_deliveries(source, "results")
+    if seasons is not None:
+        listed = source.read("races").where(F.col("year").isin(list(seasons)))
+        results = results.join(listed.select(F.col("raceId").alias("race_id")).distinct(), "race_id", "left_semi")
+    joined = join_wide(results, all_deliveries(source, "races"),
                        all_deliveries(source, "constructors"), all_deliveries(source, "drivers"),
                        all_deliveries(source, "circuits"), same_delivery=True, created_at=created_at)
-    return latest_per_key_window(joined, "race_id")
+    final = latest_per_key_window(joined, "race_id")
+    return final if seasons is None else final.where(F.col("race_year").isin(list(seasons)))
 
 
 def latest_race_years(source) -> DataFrame:

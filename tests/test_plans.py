@@ -30,3 +30,11 @@ def test_no_python_evaluation_in_the_jobs(spark, small):
                presentation.run_final_driver_standings(spark, small)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_season_queries_join_only_the_seasons_races(spark, small):
+    for job in (analysis.run_season_summary, analysis.run_driver_season_totals, analysis.run_points_races_by_driver,
+                analysis.run_points_races_by_year_driver, analysis.run_season_points_rank,
+                analysis.run_drivers_per_nationality, analysis.run_season_results, presentation.run_race_report):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join LeftSemi") > plan.index("Join Inner"), job.__name__
