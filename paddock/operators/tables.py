@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paddock.session import ensure_checkpoint_dir
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -77,13 +81,13 @@ def replace_partitions(df: DataFrame, table: str, key: str | list[str],
     * ``cluster`` hash-partitions the rows by the partition key into the session's
       shuffle-partition count first: each partition is written by exactly one task as
       one file, and many partitions are written in parallel.  (An adaptive rebalance
-      would merge a small delivery into a single writer task; the keys used here, a
-      race or a season, are bounded in size, so no writer task can become hot.)
+      would merge a small delivery into a single writer task.)  A race or a season is
+      bounded in size; rows without a key are not, so they stay spread as they came.
     """
     spark = df.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
     if cluster:
-        df = df.repartition(_writer_tasks(spark), *keys)
+        df = df.repartition(_writer_tasks(spark), *keys, F.when(F.col(keys[-1]).isNull(), F.spark_partition_id()))
     if not table_exists(spark, table):
         for k in keys:
             df = move_column_last(df, k)
@@ -98,6 +102,52 @@ def replace_partitions(df: DataFrame, table: str, key: str | list[str],
         align_to(df, target).write.insertInto(table, overwrite=True)
 
 
+def without_outdated(df: DataFrame, table: str, key: str, date_col: str = "file_date") -> DataFrame:
+    """``df`` without rows whose ``key`` the table already holds from a later delivery.
+
+    Only the outdated keys are checkpointed; the result no longer reads ``table``, so its
+    partitions can be replaced with it.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        return df
+    ensure_checkpoint_dir(spark)
+    incoming = df.groupBy(F.col(key).alias("__key")).agg(F.max(date_col).alias("__date"))
+    held = spark.table(table).select(F.col(key).alias("__held"), F.col(date_col).alias("__held_date"))
+    outdated = incoming.join(held, F.col("__key").eqNullSafe(F.col("__held")) & (F.col("__date") < F.col("__held_date")),
+                             "left_semi").select("__key").checkpoint()
+    return df.join(outdated, df[key].eqNullSafe(outdated["__key"]), "left_anti")
+
+
+def remove_partitions(spark: SparkSession, table: str, partitions: list[dict]) -> None:
+    """Remove partitions with their files, also from an external table, by overwriting them with no rows."""
+    for values in partitions:
+        spec = ", ".join(f"{k} = {'NULL' if v is None else repr(v)}" for k, v in values.items())
+        fields = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema
+                           if f.name not in values)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {fields} WHERE false")
+
+
+def register_stored_table(spark: SparkSession, table: str, path: str, keys: dict[str, str]) -> bool:
+    """Enter a Parquet table that already lies at ``path`` in the catalog; False if there is none.
+
+    ``keys`` are its partition columns with their types, which the folder names don't tell.
+    """
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    columns = {f.name: f.dataType.simpleString() for f in stored.schema if f.name not in keys} | keys
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    split = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(keys)})" if keys else ""
+    spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet {split} LOCATION '{path}'")
+    if keys:
+        spark.catalog.recoverPartitions(table)
+    return True
+
+
 def drop_partitions_then_append(df: DataFrame, table: str, key: str) -> None:
     """The two-step spelling of ``replace_partitions``: drop the incoming keys' partitions, append.
 

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +32,11 @@ from paddock.functions.columns import count_distinct_with_null
 from paddock.operators.tables import (
     create_table_as_select,
     overwrite_table,
+    register_stored_table,
+    remove_partitions,
     replace_partitions,
     table_exists,
+    without_outdated,
 )
 from paddock.operators.relational import latest_per_key, latest_per_key_window
 from paddock.plans import presentation, state
@@ -46,6 +48,7 @@ from paddock.sources.layouts import FeedTables
 PRESENTATION_TABLES = ["race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results"]
 CONTROL_TABLE = "completed_deliveries"
+RACE_RESULTS_KEYS = ["race_year", "race_id"]
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,15 @@ class Layers:
     def control(self) -> str:
         return f"{self.db('control')}.{CONTROL_TABLE}"
 
+    @property
+    def scores_state(self) -> str:
+        return f"{self.db('control')}.scores_state"
+
+    def folder(self, table: str) -> str:
+        """Where a table's files lie, whether or not the catalog knows it."""
+        database, name = table.split(".")
+        return f"{self.location(database.removeprefix(f'{self.prefix}_'))}/{name}"
+
 
 LAYER_NAMES = ("processed", "presentation", "control")
 
@@ -86,9 +98,28 @@ def standing_layers(spark: SparkSession, feeds_root: str) -> Layers:
     return Layers(root=f"{work_root(spark)}/paddock/standing-{key}", prefix=f"pd_standing_{key}")
 
 
+def lasting_layers(spark: SparkSession, feeds_root: str) -> Layers:
+    """The layers kept for one feed location across applications, so that a new one can go on."""
+    key = stable_id(feeds_root)
+    return Layers(root=f"{work_root(spark)}/paddock/lasting-{key}", prefix=f"pd_lasting_{key}")
+
+
 def create_layers(spark: SparkSession, layers: Layers) -> None:
+    """Create the databases; tables that an earlier application left in their folders are entered again."""
+    new = {layer for layer in LAYER_NAMES if not spark.catalog.databaseExists(layers.db(layer))}
     for layer in LAYER_NAMES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layers.db(layer)} LOCATION '{layers.location(layer)}'")
+    season, race = {"race_year": "int"}, {"race_id": "bigint"}
+    tables = {layers.processed(f.name): race if f.kind == "fact" else {} for f in FEEDS.values()} | {
+        layers.presentation("race_results"): season | race,
+        layers.presentation("driver_standings"): season,
+        layers.presentation("constructor_standings"): season,
+        layers.presentation("calculated_race_results"): {},
+        layers.control: {"file_date": "string"},
+        layers.scores_state: {}}
+    for table, keys in tables.items():
+        if table.split(".")[0] in map(layers.db, new):
+            register_stored_table(spark, table, layers.folder(table), keys)
 
 
 def drop_layers(spark: SparkSession, layers: Layers) -> None:
@@ -102,17 +133,23 @@ def drop_layers(spark: SparkSession, layers: Layers) -> None:
 
 
 def load_feed(spark: SparkSession, source, layers: Layers, feed: Feed | str, file_date: str,
-              data_source: str = "", ingested_at=None) -> None:
-    """Load one feed of one delivery: replace a dimension, or replace a fact's delivered races."""
+              data_source: str = "", ingested_at=None, late: bool = False) -> None:
+    """Load one feed of one delivery: replace a dimension, or replace a fact's delivered races.
+
+    A ``late`` delivery is older than one already loaded: it changes no dimension, and no
+    race that came again since.
+    """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     rows = to_processed(source.read_delivery(feed, file_date), feed, data_source, ingested_at)
     table = layers.processed(feed.name)
     if feed.kind == "dimension":
-        overwrite_table(rows, table)
-    elif not table_exists(spark, table) or not rows.isEmpty():
+        if not late:
+            overwrite_table(rows, table, layers.folder(table))
+    else:
         # A delivery without rows of this feed replaces nothing; the first load still
         # creates the (possibly empty) partitioned table.
-        replace_partitions(rows, table, feed.partition_key)
+        rows = without_outdated(rows, table, feed.partition_key) if late else rows
+        replace_partitions(rows, table, feed.partition_key, layers.folder(table))
     # Rows may come from another session (a stream's micro-batch); make this session
     # list the table's files again.
     spark.catalog.refreshTable(table)
@@ -131,10 +168,10 @@ def delivery_report(source, file_date: str, feeds=None) -> DataFrame:
 
 
 def ingest_delivery(spark: SparkSession, source, layers: Layers, file_date: str,
-                    data_source: str = "", ingested_at=None) -> DataFrame:
+                    data_source: str = "", ingested_at=None, late: bool = False) -> DataFrame:
     """Load all eight feeds of one delivery, dimensions first; returns the delivery report."""
     for feed in FEEDS.values():
-        load_feed(spark, source, layers, feed, file_date, data_source, ingested_at)
+        load_feed(spark, source, layers, feed, file_date, data_source, ingested_at, late)
     return delivery_report(source, file_date)
 
 
@@ -150,25 +187,22 @@ def load_feed_history(spark: SparkSession, source, layers: Layers, feed: str,
 # Presentation
 
 
-RACE_RESULTS_KEYS = ["race_year", "race_id"]
-
-
 def refresh_presentation(spark: SparkSession, layers: Layers, file_date: str,
-                         created_at=None, source=None) -> DataFrame:
+                         created_at=None, source=None, with_scores: bool = True) -> DataFrame:
     """Refresh presentation for one loaded delivery; returns the race_results rows it wrote.
 
     1. The delivery's results rows, joined to the processed dimensions (which hold this
        delivery's snapshots), replace their races in race_results.
     2. Seasons with rows from this delivery are recomputed from all their races and
        replace their partitions in both standings tables.
-    3. calculated_race_results is rebuilt from the processed tables.
+    3. calculated_race_results is rebuilt from the processed tables, if ``with_scores``.
 
     race_results is stored in (race_year, race_id) partitions: a delivery still replaces
     exactly its races, and re-ranking a season reads only that season's folders.  With
     ``source`` the delivery's results are read from the delivery itself (the same rows
     its load just wrote) instead of scanning every race partition for them.
     """
-    _refresh(spark, layers, file_date, created_at, source)
+    _refresh(spark, layers, file_date, created_at, source, with_scores)
     return _race_results(spark, layers).where(F.col("file_date") == F.lit(file_date))
 
 
@@ -182,28 +216,23 @@ def _delivered_results(spark: SparkSession, layers: Layers, file_date: str, sour
     return spark.table(layers.processed("results")).where(F.col("file_date") == F.lit(file_date))
 
 
-def _drop_moved_races(spark: SparkSession, table: str, written: list) -> set:
-    """Drop partitions of the written races that sit under another season; returns those seasons.
+def _drop_moved_races(spark: SparkSession, table: str, rows: DataFrame) -> set:
+    """Remove partitions of the races in ``rows`` that sit under another season; returns those seasons.
 
     A race whose season changed in a later delivery would otherwise keep its old
-    partition.  Partition names come from the catalog (metadata only); the races of
-    one delivery are a short list.
+    partition.  Partition names come from the catalog; only moved races reach the driver.
     """
-    if not written or not table_exists(spark, table):
+    if not table_exists(spark, table):
         return set()
-    new_year = {str(race): ("__HIVE_DEFAULT_PARTITION__" if year is None else str(year))
-                for race, year in written}
-    listing = spark.sql(f"SHOW PARTITIONS {table}").select(
-        F.regexp_extract("partition", r"race_year=([^/]*)", 1).alias("race_year"),
-        F.regexp_extract("partition", r"race_id=([^/]*)", 1).alias("race_id"))
-    # Only the written races' partitions reach the driver.
-    candidates = listing.where(F.col("race_id").isin(list(new_year))).collect()
-    stale = [{"race_year": r.race_year, "race_id": r.race_id} for r in candidates
-             if r.race_year != new_year[r.race_id]]
-    if stale:
-        specs = ", ".join(f"PARTITION (race_year = '{p['race_year']}', race_id = '{p['race_id']}')" for p in stale)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    return {None if p["race_year"] == "__HIVE_DEFAULT_PARTITION__" else int(p["race_year"]) for p in stale}
+    value = {k: F.regexp_extract("partition", f"{k}=([^/]*)", 1) for k in RACE_RESULTS_KEYS}
+    held = spark.sql(f"SHOW PARTITIONS {table}").select(
+        *[F.when(v != "__HIVE_DEFAULT_PARTITION__", v).cast("bigint").alias(f"held_{k}") for k, v in value.items()])
+    written = rows.select(*RACE_RESULTS_KEYS).distinct()
+    race = F.col("held_race_id").eqNullSafe(F.col("race_id"))
+    season = F.col("held_race_year").eqNullSafe(F.col("race_year"))
+    moved = held.join(written, race, "left_semi").join(written, race & season, "left_anti").collect()
+    remove_partitions(spark, table, [{"race_year": r.held_race_year, "race_id": r.held_race_id} for r in moved])
+    return {r.held_race_year for r in moved}
 
 
 def rebuild_scores(spark: SparkSession, layers: Layers) -> None:
@@ -211,34 +240,40 @@ def rebuild_scores(spark: SparkSession, layers: Layers) -> None:
     p = layers.processed
     scores = presentation.scores(spark.table(p("results")), spark.table(p("drivers")),
                                  spark.table(p("constructors")), spark.table(p("races")))
-    create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
+    table = layers.presentation("calculated_race_results")
+    create_table_as_select(spark, table, scores, layers.folder(table))
 
 
 def _refresh(spark: SparkSession, layers: Layers, file_date: str, created_at=None,
-             source=None, with_scores: bool = True) -> tuple[int, int]:
-    """The refresh steps; returns (races written, seasons re-ranked)."""
-    p = layers.processed
-    results = _delivered_results(spark, layers, file_date, source)
-    wide = join_wide(results, spark.table(p("races")), spark.table(p("constructors")),
-                     spark.table(p("drivers")), spark.table(p("circuits")),
-                     same_delivery=False, created_at=created_at).persist()
+             source=None, with_scores: bool = True, late: bool = False) -> tuple[int, int]:
+    """The refresh steps; returns (races written, seasons re-ranked).
+
+    A ``late`` delivery meets its own snapshots, read from ``source``, as the processed
+    dimensions are newer; races that came again since stay as they are.
+    """
+    results, rr_table = _delivered_results(spark, layers, file_date, source), layers.presentation("race_results")
+    dimensions = [to_processed(source.read_delivery(name, file_date), FEEDS[name]) if late
+                  else spark.table(layers.processed(name)) for name in ("races", "constructors", "drivers", "circuits")]
+    wide = join_wide(results, *dimensions, same_delivery=False, created_at=created_at)
+    wide = (without_outdated(wide, rr_table, "race_id") if late else wide).persist()
     try:
-        # Races and seasons of one delivery: short lists, read to the driver so the
-        # later scans prune partitions by literal values.
-        written = [(r.race_id, r.race_year) for r in wide.select("race_id", "race_year").distinct().collect()]
-        rr_table, left = layers.presentation("race_results"), set()
+        # The seasons of a delivery are a short list, read to the driver so that the later
+        # scans prune partitions by literal values; its races stay on the executors.
+        races, years, unknown = wide.agg(count_distinct_with_null("race_id"), F.collect_set("race_year"),
+                                         F.count_if(F.col("race_year").isNull())).first()
+        written, left = set(years) | ({None} if unknown else set()), set()
         if written or not table_exists(spark, rr_table):
-            left = _drop_moved_races(spark, rr_table, written)
-            replace_partitions(wide, rr_table, RACE_RESULTS_KEYS)
+            left = _drop_moved_races(spark, rr_table, wide)
+            replace_partitions(wide, rr_table, RACE_RESULTS_KEYS, layers.folder(rr_table))
             # The delivery's rows may belong to another session (a stream's micro-batch).
             spark.catalog.refreshTable(rr_table)
-        seasons = sorted({year for _, year in written} | left, key=lambda y: (y is None, y))
+        seasons = sorted(written | left, key=lambda y: (y is None, y))
         _rerank_seasons(spark, layers, seasons)
         if with_scores:
             rebuild_scores(spark, layers)
     finally:
         wide.unpersist()
-    return len({race for race, _ in written}), len(seasons)
+    return races, len(seasons)
 
 
 def _season_filter(seasons: list) -> F.Column:
@@ -249,20 +284,21 @@ def _season_filter(seasons: list) -> F.Column:
     return cond
 
 
+def _standings(layers: Layers, rows: DataFrame) -> list[tuple[str, DataFrame]]:
+    return [(layers.presentation("driver_standings"), presentation.driver_standings(rows)),
+            (layers.presentation("constructor_standings"), presentation.constructor_standings(rows))]
+
+
 def _rerank_seasons(spark: SparkSession, layers: Layers, seasons: list) -> None:
     names = ("driver_standings", "constructor_standings")
     if not seasons and all(table_exists(spark, layers.presentation(n)) for n in names):
         return
     rows = _race_results(spark, layers).where(_season_filter(seasons)).persist()
     try:
-        replace_partitions(presentation.driver_standings(rows),
-                           layers.presentation("driver_standings"), "race_year")
-        replace_partitions(presentation.constructor_standings(rows),
-                           layers.presentation("constructor_standings"), "race_year")
         emptied = set(seasons) - {r.race_year for r in rows.select("race_year").distinct().collect()}
-        for season, name in product(emptied, names):
-            value = "NULL" if season is None else season
-            spark.sql(f"ALTER TABLE {layers.presentation(name)} DROP IF EXISTS PARTITION (race_year = {value})")
+        for table, ranked in _standings(layers, rows):
+            replace_partitions(ranked, table, "race_year", layers.folder(table))
+            remove_partitions(spark, table, [{"race_year": season} for season in emptied])
     finally:
         rows.unpersist()
 
@@ -276,7 +312,7 @@ def _record_completion(spark: SparkSession, source, layers: Layers, file_date: s
         row, "results_rows BIGINT, races_written BIGINT, seasons_reranked BIGINT, file_date STRING")
     log = log.withColumn("completed_at", F.current_timestamp()).select(
         "results_rows", "races_written", "seasons_reranked", "completed_at", "file_date")
-    replace_partitions(log, layers.control, "file_date", cluster=False)
+    replace_partitions(log, layers.control, "file_date", layers.folder(layers.control), cluster=False)
 
 
 def process_delivery(spark: SparkSession, source, layers: Layers, file_date: str,
@@ -284,11 +320,13 @@ def process_delivery(spark: SparkSession, source, layers: Layers, file_date: str
     """Load a delivery, refresh presentation, record it; returns the touched seasons' driver standings.
 
     Fails with the underlying exception if any step fails; nothing is recorded then.
-    ``with_scores=False`` leaves the score table to the caller (see ``resume``).
+    ``with_scores=False`` leaves the score table to the caller (see ``resume``).  A delivery
+    may arrive after newer ones: what those brought stays.
     """
     create_layers(spark, layers)
-    ingest_delivery(spark, source, layers, file_date, data_source)
-    races, seasons = _refresh(spark, layers, file_date, created_at, source, with_scores)
+    late = any(done > file_date for done in completed_deliveries(spark, layers))
+    ingest_delivery(spark, source, layers, file_date, data_source, late=late)
+    races, seasons = _refresh(spark, layers, file_date, created_at, source, with_scores, late)
     _record_completion(spark, source, layers, file_date, races, seasons)
     if with_scores:
         _record_scores(spark, layers, file_date)
@@ -297,14 +335,13 @@ def process_delivery(spark: SparkSession, source, layers: Layers, file_date: str
 
 def _record_scores(spark: SparkSession, layers: Layers, file_date: str) -> None:
     state = spark.createDataFrame([(file_date,)], "scores_through STRING")
-    overwrite_table(state, f"{layers.db('control')}.scores_state")
+    overwrite_table(state, layers.scores_state, layers.folder(layers.scores_state))
 
 
 def _scores_through(spark: SparkSession, layers: Layers) -> str | None:
-    table = f"{layers.db('control')}.scores_state"
-    if not table_exists(spark, table):
+    if not table_exists(spark, layers.scores_state):
         return None
-    row = spark.table(table).first()
+    row = spark.table(layers.scores_state).first()
     return row.scores_through if row else None
 
 
@@ -370,44 +407,43 @@ def bootstrap(spark: SparkSession, source, layers: Layers, data_source: str = ""
     last = deliveries[-1]
     frames = {}
     for feed in FEEDS.values():
-        raw = source.read(feed)
+        raw, table = source.read(feed), layers.processed(feed.name)
         if feed.kind == "dimension":
             rows = to_processed(raw.where(F.col("file_date") == F.lit(last)), feed, data_source)
-            overwrite_table(rows, layers.processed(feed.name))
+            overwrite_table(rows, table, layers.folder(table))
         else:
             rows = to_processed(latest_per_key(raw, feed.key), feed, data_source)
             if feed.name == "results":
                 # Kept in memory for the score table below instead of re-listing every race folder.
                 rows = rows.persist()
-            replace_partitions(rows, layers.processed(feed.name), feed.partition_key)
-        spark.catalog.refreshTable(layers.processed(feed.name))
+            replace_partitions(rows, table, feed.partition_key, layers.folder(table))
+        spark.catalog.refreshTable(table)
         frames[feed.name] = rows
 
     joined = join_wide(*[state.all_deliveries(source, f, data_source) for f in
                          ("results", "races", "constructors", "drivers", "circuits")],
                        same_delivery=True, created_at=created_at).persist()
     try:
-        final = latest_per_key_window(joined, "race_id").persist()
-        replace_partitions(final, layers.presentation("race_results"), RACE_RESULTS_KEYS)
-        replace_partitions(presentation.driver_standings(final),
-                           layers.presentation("driver_standings"), "race_year")
-        replace_partitions(presentation.constructor_standings(final),
-                           layers.presentation("constructor_standings"), "race_year")
+        final, table = latest_per_key_window(joined, "race_id"), layers.presentation("race_results")
+        replace_partitions(final, table, RACE_RESULTS_KEYS, layers.folder(table))
+        for table, ranked in _standings(layers, final):
+            replace_partitions(ranked, table, "race_year", layers.folder(table))
         scores = presentation.scores(frames["results"], spark.table(layers.processed("drivers")),
                                      spark.table(layers.processed("constructors")),
                                      spark.table(layers.processed("races")))
-        create_table_as_select(spark, layers.presentation("calculated_race_results"), scores)
+        table = layers.presentation("calculated_race_results")
+        create_table_as_select(spark, table, scores, layers.folder(table))
 
         written = joined.groupBy("file_date").agg(
             F.count_distinct("race_id").alias("races_written"),
-            F.count_distinct("race_year").alias("seasons_reranked"))
+            count_distinct_with_null("race_year").alias("seasons_reranked"))
         counts = source.read("results").groupBy("file_date").agg(F.count(F.lit(1)).alias("results_rows"))
         dates = spark.createDataFrame([(d,) for d in deliveries], "file_date STRING")
         log = (dates.join(counts, "file_date", "left").join(written, "file_date", "left")
                .select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                          for c in ("results_rows", "races_written", "seasons_reranked")],
                        F.current_timestamp().alias("completed_at"), "file_date"))
-        replace_partitions(log, layers.control, "file_date", cluster=False)
+        replace_partitions(log, layers.control, "file_date", layers.folder(layers.control), cluster=False)
         _record_scores(spark, layers, last)
     finally:
         joined.unpersist()
@@ -467,13 +503,13 @@ def _fresh(spark: SparkSession, root: str, label: str):
     return FeedTables(spark, root), layers
 
 
-def standing(spark: SparkSession, root: str) -> Layers:
-    """This application's layers for ``root``, brought up to date.
+def standing(spark: SparkSession, root: str, layers: Layers | None = None) -> Layers:
+    """Layers for ``root``, this application's own unless given, brought up to date.
 
     Empty layers are bootstrapped in one pass; deliveries that arrive later are
     processed one by one.
     """
-    layers = standing_layers(spark, root)
+    layers = layers or standing_layers(spark, root)
     source = FeedTables(spark, root)
     create_layers(spark, layers)
     if not completed_deliveries(spark, layers):
@@ -562,7 +598,8 @@ def run_rebuild_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    return table_counts(spark, standing(spark, root))
+    """Go on where any earlier application stopped with these feeds."""
+    return table_counts(spark, standing(spark, root, lasting_layers(spark, root)))
 
 
 def run_race_results(spark: SparkSession, root: str) -> DataFrame:

@@ -156,9 +156,9 @@ def test_a_race_that_changes_season_leaves_its_old_season(spark):
     table = layers.presentation("moved_results")
     rows = spark.createDataFrame([(2020, 1, "a"), (2020, 2, "b")], "race_year int, race_id bigint, v string")
     replace_partitions(rows, table, pipeline.RACE_RESULTS_KEYS)
-    pipeline._drop_moved_races(spark, table, [(2, 2021)])
-    replace_partitions(spark.createDataFrame([(2021, 2, "b2")], "race_year int, race_id bigint, v string"),
-                       table, pipeline.RACE_RESULTS_KEYS)
+    later = spark.createDataFrame([(2021, 2, "b2")], "race_year int, race_id bigint, v string")
+    assert pipeline._drop_moved_races(spark, table, later) == {2020}
+    replace_partitions(later, table, pipeline.RACE_RESULTS_KEYS)
     spark.catalog.refreshTable(table)
     assert sorted((r.race_year, r.race_id, r.v) for r in spark.table(table).collect()) == [
         (2020, 1, "a"), (2021, 2, "b2")]
