@@ -70,6 +70,12 @@ def join_wide(results: DataFrame, races: DataFrame, constructors: DataFrame, dri
                          audit_timestamp(created_at).alias("created_date")).select(*RACE_RESULTS_COLUMNS)
 
 
+def delivered_race_results(source, created_at=None) -> DataFrame:
+    """The wide results rows that each delivery writes, those replaced later included."""
+    return join_wide(*[all_deliveries(source, f) for f in ("results", "races", "constructors", "drivers", "circuits")],
+                     same_delivery=True, created_at=created_at)
+
+
 def final_race_results(source, created_at=None, seasons: list[int] | None = None) -> DataFrame:
     """The wide results table after every delivery (see ``plans.presentation``).
 
@@ -96,6 +102,12 @@ def latest_race_years(source) -> DataFrame:
                  .distinct())
 
 
+def latest_race_rounds(source) -> DataFrame:
+    """``(race_id, race_year, round)`` of the newest races snapshot: the least round listed with each year."""
+    races = latest_snapshot(source.read("races")).dropna(subset=["raceId", "year", "round"])
+    return races.groupBy(F.col("raceId").alias("race_id"), F.col("year").alias("race_year")).agg(F.min("round").alias("round"))
+
+
 def latest_race_circuits(source) -> DataFrame:
     """Distinct (race_id, circuit_id) pairs of the newest races snapshot, both non-null."""
     races = latest_snapshot(source.read("races"))
