@@ -2,8 +2,9 @@
 
 The new words of some thousand texts are merged together: an inverted index leads from
 every mergeable pair, by rank, to its places in all the words; pairs are applied in rank
-order, each in all its places at once, and only the neighbours of a merge are looked at again.  Words already met by a
-worker are looked up.  No shuffle; memory is bounded by one batch and the word cache.
+order, each in all its places at once, and only the neighbours of a merge are looked at
+again.  Words that a task has already met are looked up.  No shuffle; memory is bounded by
+one batch and the word cache, and free again when the task ends.
 """
 
 from __future__ import annotations
@@ -144,29 +145,6 @@ class Encoder:
         return b"".join(map(self.token.__getitem__, ids.tolist()))
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(ranks) -> Encoder:
-    """One encoder for each broadcast and worker process, so later tasks find its cache."""
-    if ranks.id not in _encoders:
-        _encoders.clear()
-        _encoders[ranks.id] = Encoder(ranks.value)
-    return _encoders[ranks.id]
-
-
-class _Ranks:
-    """A broadcast with its id, which pickling alone doesn't keep."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.shared = spark.sparkContext.broadcast(read_ranks(path))
-        self.id = f"{path}:{id(self.shared)}"
-
-    @property
-    def value(self) -> dict[bytes, int]:
-        return self.shared.value
-
-
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
            decoded: str | None = None) -> DataFrame:
     """Add ``ids array<int>``, and with ``decoded`` the bytes that the ids decode to.
@@ -174,14 +152,14 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     Null and empty texts have no ids and decode to no bytes.  Other columns stay as they
     are; existing columns called ``ids`` or ``decoded`` are replaced.
     """
-    ranks = _Ranks(docs.sparkSession, ranks_path)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     docs = docs.drop(*[c for c in (ids, decoded) if c])
     schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
     if decoded:
         schema = schema.add(decoded, T.BinaryType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks)
+        encoder = Encoder(ranks.value)
         for batch in slices(batches, text, TEXT_AT_ONCE):
             found = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
@@ -195,12 +173,12 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
 
 def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that ``ids`` stand for; null ids give no bytes, unknown ids raise KeyError."""
-    ranks = _Ranks(rows.sparkSession, ranks_path)
+    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     rows = rows.drop(decoded)
     schema = T.StructType([*rows.schema.fields, T.StructField(decoded, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks)
+        encoder = Encoder(ranks.value)
         for batch in batches:
             out = [encoder.decode(np.array(x or [], np.int32)) for x in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=schema.names)
