@@ -11,12 +11,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paddock.llm.shared import utf8
-
 BUCKETS = 1 << 14
 TRAINING_ROWS = 8000
 UNKNOWN = "und"
@@ -72,15 +69,15 @@ def fit(texts: list[str], labels: list[str], epochs: int = 2, alpha: float = 1.0
     """Fit on texts in memory; a fifth of them is kept apart to find the temperature."""
     languages = sorted(set(labels))
     answer = np.array([languages.index(x) for x in labels], np.int64)
-    grams = [counts(t.lower()) for t in texts]
-    seen = np.zeros(BUCKETS)
-    for buckets, _ in grams:
+    seen, rows = np.zeros(BUCKETS), []
+    for text in texts:
+        buckets, found = counts(text.lower())
         seen[buckets] += 1
+        rows.append((buckets.astype(np.uint16), np.log1p(found, dtype=np.float32)))
     idf = np.log((1 + len(texts)) / (1 + seen)) + 1
-    rows = []
-    for buckets, found in grams:
-        values = np.log1p(found) * idf[buckets]
-        rows.append((buckets, values / max(float(np.sqrt(values @ values)), 1e-9)))
+    for buckets, values in rows:
+        values *= idf[buckets]
+        values /= max(float(np.sqrt(values @ values)), 1e-9)
     order = np.random.default_rng(seed).permutation(len(rows))
     held, used = (order[:len(rows) // 5], order[len(rows) // 5:]) if len(rows) >= 10 else (order, order)
     z, n = np.zeros((BUCKETS, len(languages))), np.zeros((BUCKETS, len(languages)))
@@ -155,10 +152,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
         predict = shared.value.predict
-        return pd.DataFrame([predict(t) for t in utf8(pa.array(texts, pa.string()))], columns=["lang_pred", "score"])
+        found = [predict(t.as_buffer().to_pybytes() if t.is_valid else None) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64())],
+                                          names=["lang_pred", "score"])
 
     docs = docs.drop("lang_pred", "score").withColumn("_guess", predicted(F.col(text)))
     return docs.withColumns({"lang_pred": F.col("_guess.lang_pred"), "score": F.col("_guess.score")}).drop("_guess")
