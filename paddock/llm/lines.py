@@ -55,8 +55,10 @@ def remove_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "tex
         return pd.DataFrame(out, columns=["text", "removed"])
 
     rows = docs.drop("lines_removed").join(later.hint("shuffle_hash"), docs[doc] == later["_doc"], "left")
-    rows = rows.withColumn("_short", shortened(F.col(text), F.col("_at")))
-    return rows.withColumns({text: F.col("_short.text"), "lines_removed": F.col("_short.removed")}).drop("_short", "_doc", "_at")
+    cut = F.col("_at").isNotNull()
+    rows = rows.withColumn("_short", shortened(F.when(cut, F.col(text)), F.col("_at")))  # other texts stay where they are
+    return rows.withColumns({text: F.when(cut, F.col("_short.text")).otherwise(F.col(text)),
+                             "lines_removed": F.col("_short.removed")}).drop("_short", "_doc", "_at")
 
 
 def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
