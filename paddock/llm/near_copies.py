@@ -139,7 +139,7 @@ def _linked(percent: int, exact: bool):
         forest = Forest()
         for rows in whole_groups(batches, "place", 4 << 20):
             place, ids, sizes = rows.column("place").to_numpy(), rows.column("id").to_pylist(), rows.column("n").to_numpy()
-            data = rows.column("data").to_pylist()
+            data = [x.as_buffer() for x in rows.column("data")]  # views, not copies
             cuts = [0, *(np.flatnonzero(place[1:] != place[:-1]) + 1).tolist(), len(place)]
             for a, b in zip(cuts, cuts[1:]):
                 if b - a < 2 or len({forest.root(i) for i in ids[a:b]}) == 1:
