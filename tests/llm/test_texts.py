@@ -140,6 +140,24 @@ def test_repeated_lines(spark):
         1: (rows[0][1], 0), 2: ("x\n\ny", 3), 3: ("a\nb", 0), 4: (None, 0), 5: ("", 0), 6: ("q", 4)}
 
 
+def test_repeated_passages_on_one_or_two_lines(spark):
+    long, chinese = " ".join(f"word{k}" for k in range(49)), "\u8fd9\u662f\u4e00\u6bb5\u6ca1\u6709\u7a7a\u683c\u7684\u8bdd"
+    rows = [(1, f"one\n{long}\nfirst"), (2, f"two\n\n {long}\nsecond"), (3, f"a b c d\ne f g h\n{chinese}"),
+            (4, f"three\na b c d\ne f g h\nthird\n{chinese}"), (5, "a b c d\nfourth\ne f g h")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {
+        1: (rows[0][1], 0), 2: ("two\n\nsecond", 1), 3: (rows[2][1], 0), 4: ("three\nthird", 3), 5: (rows[4][1], 0)}
+
+
+def test_repeated_lines_match_reference_sql(spark):
+    path = os.path.join(data_dir("sf0.001"), "documents.parquet")
+    with duckdb.connect() as db:
+        db.execute(f"CREATE VIEW documents AS SELECT * FROM '{path}'")
+        wanted = dict(db.execute(lines.REPEATED_LINES_SQL).fetchall())
+    found = lines.run_repeated_lines(spark, data_dir("sf0.001")).collect()
+    assert {r.doc_id: r.lines_removed for r in found} == wanted and any(wanted.values())
+
+
 def test_shards(docs, texts, empty):
     found = shards.shard_by_bytes(docs, "doc_id", shards=4).collect()
     assert len(found) == len(texts)
