@@ -16,8 +16,14 @@ from paddock.session import work_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, as they have no letter."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents in which no language can be told, as they have no letter.
+
+    If no document has a ``lang`` to learn from, all texts with a letter stay as well.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

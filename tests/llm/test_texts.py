@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conftest import data_dir
 from paddock.llm import bpe, decontamination, embeddings, language, lines, near_copies, quality, repeats, shards, url_rules
 from paddock.llm.components import connected_components
@@ -193,6 +194,12 @@ def test_languages_on_held_out_documents(spark):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "the and", None), (2, "12 !?", None), (3, "", None), (4, None, None), (5, "\u00fcber 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 5}
+
+
 def test_quality_agrees_with_labels(spark):
     folder = data_dir("sf0.01")
     found = quality.run_text_quality(spark, folder).drop("quality").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
