@@ -6,6 +6,9 @@
   broadcast the per-key dates when they are small and shuffle otherwise.
 * ``latest_snapshot`` keeps a dimension's newest delivery; the newest date is one
   scalar, so the filter is a literal that reaches the Parquet scan.
+* ``with_positions`` and ``rank_over_ranges`` number and rank any number of rows without
+  bringing them into one task: rows are exchanged by ranges of the order, and only the
+  ranges' counts are carried from one to the next.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import ensure_checkpoint_dir
+
 
 def latest_per_key(df: DataFrame, key: str, date_col: str = "file_date") -> DataFrame:
     """Rows whose ``date_col`` is the greatest for their ``key``; NULL keys form one group.
@@ -55,6 +60,42 @@ def rank_within(partition: list[str] | None, order: list[Column]) -> Column:
     return F.rank().over(window)
 
 
+def with_positions(df: DataFrame, order: list[str], within: list[str] | None = None, descending: bool = False) -> DataFrame:
+    """Add ``position``: each row's place from 0 in ``order``, over all rows or those equal in ``within``.
+
+    ``within`` columns must not be NULL.  Rows are sorted in ranges that follow one another;
+    their positions are counted from the range's first row, plus the rows of earlier ranges.
+    The sorted rows are checkpointed, so that both uses below see the same ranges.
+    """
+    within = within or []
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c) for c in within] + [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    # The id holds the number of the range above its 33 lower bits, and below the row's place in it.
+    rows = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .withColumn("__at", F.monotonically_increasing_id()).checkpoint())
+    rows = rows.withColumn("__range", F.shiftright("__at", 33))
+    ranges = rows.groupBy(*within, "__range").agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+    if within:
+        earlier = Window.partitionBy(*within).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = ranges.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    else:
+        counted, before = [], 0
+        for r in ranges.orderBy("__range").collect():  # one row for each range, not for each row
+            counted.append((r["__range"], r["__first"], before))
+            before += r["__rows"]
+        ranges = df.sparkSession.createDataFrame(counted, "__range LONG, __first LONG, __before LONG")
+    return (rows.join(ranges.drop("__rows"), [*within, "__range"])
+            .withColumn("position", F.col("__at") - F.col("__first") + F.col("__before"))
+            .drop("__at", "__range", "__first", "__before"))
+
+
+def rank_over_ranges(df: DataFrame, by: str, name: str) -> DataFrame:
+    """Add ``name``: ``rank()`` over all rows by descending ``by``, ties sharing the first one's place."""
+    rows = with_positions(df, [by], descending=True)
+    first = F.min("position").over(Window.partitionBy(by))
+    return rows.withColumn(name, (first + 1).cast("int")).drop("position")
+
+
 def repeat_counts(df: DataFrame, group: list[str]) -> DataFrame:
     """Per ``group``: total rows and distinct rows (all columns compared, NULL equal to NULL).
 
