@@ -20,7 +20,6 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -116,8 +115,8 @@ class WordTokenizer:
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each text, all ids)."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32)
+        found = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.concatenate([*found, np.empty(0, np.uint32)])
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for words that follow a space, which they come without."""
@@ -143,8 +142,10 @@ class WordTokenizer:
         words, code = pieces.dictionary, pieces.indices.to_numpy().astype(np.int64)
         if self.known.nbytes > KNOWN_BYTES:
             self.known, self.counts, self.ids = self.known[:0], self.counts[:0], self.ids[:0]
-        held = pc.is_in(words, value_set=self.known)
-        new = words.filter(pc.invert(held))
+        place = pc.index_in(words, value_set=self.known)
+        unknown = place.is_null()
+        new, place = words.filter(unknown), pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
         counts, ids = self._words(new)
         self.known = pa.concat_arrays([self.known, new])
         self.counts, self.ids = np.append(self.counts, counts), np.append(self.ids, ids)
@@ -153,7 +154,7 @@ class WordTokenizer:
         first = pc.if_else(pa.array(runs), texts, words.take(pa.array(code[starts])))
         counts, ids = self._encoded(first.to_pylist())
         counts, ids = np.concatenate([self.counts, [1], counts]), np.concatenate([self.ids, np.array([end], np.uint32), ids])
-        code = pc.index_in(words, value_set=self.known).to_numpy(zero_copy_only=False).astype(np.int64)[code]
+        code = place[code]
         code[starts] = len(self.known) + 1 + np.arange(len(texts))
         code = np.insert(code, np.append(starts[1:], len(code)), len(self.known))
         length = counts[code]
