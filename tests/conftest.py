@@ -1,20 +1,10 @@
-import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-
-def data_dir(name: str) -> str:
-    """A folder of feed tables under $TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return f"{root.rstrip('/')}/{name}"
+from helpers import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +18,7 @@ def spark(scratch):
                .appName("paddock-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
