@@ -6,6 +6,10 @@ First only hashes are exchanged, to find those that occur more than once; then t
 of those runs.  There the windows are put in suffix order, in which an earlier equal
 window stands directly before a later one: that is where the longest-previous-factor
 array reaches 100.  Those windows are cut, and the first copy of each stays.
+
+A gram can stand in very many different texts.  The windows of such a hash are dealt out
+one by one, each by a 128-bit hash of its own, and the first of equal ones is found by an
+aggregation; so no task holds more than about ``GROUP_BYTES`` of text under one hash.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ GRAM = 24
 PIECE = 1 << 20  # longer texts are hashed in pieces of this many bytes
 RUNS_AT_ONCE = 500_000
 SUFFIX_BYTES = 1 << 20
+GROUP_BYTES = 2 << 20
 
 
 def runs_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -147,8 +152,7 @@ def repeats_in(rows: pa.RecordBatch) -> list[pa.Array]:
         at = inside + np.repeat(np.cumsum(n + LENGTH - 1) - n - LENGTH + 1, n)
         # Windows that are alone can be told by a hash; the others are put in suffix order.
         windows = sliding_window_view(text, LENGTH)
-        eights = [windows[at, k:k + 8].copy().view(np.uint64).ravel() for k in (0, 31, 62, 92)]
-        mark = mixed(eights[0] ^ mixed(eights[1] ^ mixed(eights[2] ^ mixed(eights[3]))))
+        mark = marks(windows, at, (0, 31, 62, 92))
         order = np.argsort(mark, kind="stable")
         same = mark[order[1:]] == mark[order[:-1]]
         some = np.sort(order[np.append(same, False) | np.append(False, same)])
@@ -164,6 +168,33 @@ def repeats_in(rows: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(np.concatenate(x), pa.int64()) for x in zip(*cut)]
 
 
+def marks(windows: np.ndarray, at: np.ndarray, places: tuple[int, ...], seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of the windows at ``at``, by the eight bytes at each of some places."""
+    mark = np.full(len(at), seed, np.uint64)
+    for k in reversed(places):
+        mark = mixed(mark ^ windows[at, k:k + 8].copy().view(np.uint64).ravel())
+    return mark
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window by itself, with 128 bits of hash over all its bytes."""
+    places = (*range(0, LENGTH - 8, 8), LENGTH - 8)
+    for batch in slices(batches, "piece"):
+        for doc, start, piece in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "piece"))):
+            windows = sliding_window_view(np.frombuffer(piece, np.uint8), LENGTH)
+            for first in range(0, len(windows), SUFFIX_BYTES):
+                at = np.arange(first, min(first + SUFFIX_BYTES, len(windows)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc)), pa.array(start + at), *(
+                    pa.array(signed(marks(windows, at, places, seed))) for seed in (1, 2))], names=["doc", "start", "a", "b"])
+
+
+def _later(windows: DataFrame) -> DataFrame:
+    """Spans of the windows that have an equal one earlier."""
+    first = windows.groupBy("a", "b").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (windows.join(first, ["a", "b"]).where(F.struct("doc", "start") > F.col("first"))
+            .select("doc", "start", (F.col("start") + LENGTH).alias("end")))
+
+
 def merged(starts: list[int], ends: list[int]) -> list[list[int]]:
     """Overlapping or touching spans as one."""
     out: list[list[int]] = []
@@ -175,7 +206,7 @@ def merged(starts: list[int], ends: list[int]) -> list[list[int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(doc, n_bytes, n_removed, n_spans, kept)``: each text without what occurred earlier.
 
     A byte goes if it lies in a 100-byte string that also starts earlier: in a smaller
@@ -192,8 +223,15 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("hash", "run")).alias("runs"))
     pieces = (rows.join(runs.hint("shuffle_hash"), "doc")
               .mapInArrow(_pieces, "hash long, doc long, start long, n int, piece binary"))
-    cut = (pieces.repartition(parts, "hash").sortWithinPartitions("hash")
-           .mapInArrow(_cut, "doc long, start long, end long"))
+    # All that follows reads one exchange of the pieces.
+    pieces = pieces.repartition(parts, "hash")
+    heavy = pieces.groupBy("hash").agg(F.sum(F.octet_length("piece")).alias("size")).where(F.col("size") > group_bytes)
+    known = F.col("piece").isNull()  # repeats for certain, whatever its hash
+    light = pieces.join(heavy.select(F.col("hash").alias("big")), (F.col("hash") == F.col("big")) & ~known, "left_anti")
+    light = light.sortWithinPartitions("hash")
+    cut = light.mapInArrow(_cut, "doc long, start long, end long")
+    single = pieces.join(heavy, "hash", "left_semi").where(~known).mapInArrow(_windows, "doc long, start long, a long, b long")
+    cut = cut.unionByName(_later(single))
     cut = cut.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     schema = T.StructType([T.StructField(doc, T.LongType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
