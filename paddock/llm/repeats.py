@@ -223,9 +223,10 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", gro
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("hash", "run")).alias("runs"))
     pieces = (rows.join(runs.hint("shuffle_hash"), "doc")
               .mapInArrow(_pieces, "hash long, doc long, start long, n int, piece binary"))
-    # All that follows reads one exchange of the pieces.
+    # All that follows reads one exchange of the pieces; that takes the same columns each time.
     pieces = pieces.repartition(parts, "hash")
-    heavy = pieces.groupBy("hash").agg(F.sum(F.octet_length("piece")).alias("size")).where(F.col("size") > group_bytes)
+    size = F.when(F.col("doc").isNotNull() & F.col("start").isNotNull() & F.col("n").isNotNull(), F.octet_length("piece"))
+    heavy = pieces.groupBy("hash").agg(F.sum(size).alias("size")).where(F.col("size") > group_bytes)
     known = F.col("piece").isNull()  # repeats for certain, whatever its hash
     light = pieces.join(heavy.select(F.col("hash").alias("big")), (F.col("hash") == F.col("big")) & ~known, "left_anti")
     light = light.sortWithinPartitions("hash")
