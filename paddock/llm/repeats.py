@@ -8,8 +8,8 @@ window stands directly before a later one: that is where the longest-previous-fa
 array reaches 100.  Those windows are cut, and the first copy of each stays.
 
 A gram can stand in very many different texts.  The windows of such a hash are dealt out
-one by one, each by a 128-bit hash of its own, and the first of equal ones is found by an
-aggregation; so no task holds more than about ``GROUP_BYTES`` of text under one hash.
+one by one, each by a 128-bit hash of its own, and all but the first of equal ones are
+cut; so no task holds more than about ``GROUP_BYTES`` of text under one hash.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from paddock.llm.shared import mixed, signed, slices, utf8, whole_groups
+from paddock.llm.shared import mixed, signed, slices, utf8
 
 LENGTH = 100
 GRAM = 24
@@ -130,10 +131,46 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=names)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of runs sorted by hash, the spans whose windows occurred earlier; whole hashes at a time."""
-    for rows in whole_groups(batches, "hash", SUFFIX_BYTES):
-        yield pa.RecordBatch.from_arrays(repeats_in(rows), names=["doc", "start", "end"])
+def by_weight(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Of rows sorted by hash, whole light groups together, and heavy groups in parts: (rows, heavy)."""
+    held = heavy = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        hashes, held = rows.column("hash").to_numpy(), None
+        if heavy is not None and (done := int(np.searchsorted(hashes, heavy, "right"))):
+            yield rows.slice(0, done), True
+            rows, hashes = rows.slice(done), hashes[done:]
+        if not len(hashes):
+            continue
+        starts = np.append(0, np.flatnonzero(hashes[1:] != hashes[:-1]) + 1)
+        ends = np.append(starts[1:], len(hashes))
+        sizes = np.add.reduceat(pc.fill_null(pc.binary_length(rows.column("piece")), 0).to_numpy().astype(np.int64), starts)
+        heavy = hashes[-1] if sizes[-1] > group_bytes else None
+        if heavy is None:  # the last group may go on in the next batch
+            held, starts, ends, sizes = rows.slice(starts[-1]), starts[:-1], ends[:-1], sizes[:-1]
+        first = weight = 0
+        for start, end, size in zip(starts.tolist(), ends.tolist(), sizes.tolist()):
+            if start > first and (size > group_bytes or weight + size > SUFFIX_BYTES):
+                yield rows.slice(first, start - first), False
+                first, weight = start, 0
+            if size > group_bytes:
+                yield rows.slice(start, end - start), True
+                first = end
+            else:
+                weight += size
+        if len(ends) and ends[-1] > first:
+            yield rows.slice(first, ends[-1] - first), False
+    if held is not None:
+        yield held, False
+
+
+def _cut(group_bytes: int):
+    """Of runs sorted by hash, the spans whose windows occurred earlier; heavy groups are left to ``_windows``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, heavy in by_weight(batches, group_bytes):
+            rows = rows.filter(pc.is_null(rows.column("piece"))) if heavy else rows
+            yield pa.RecordBatch.from_arrays(repeats_in(rows), names=["doc", "start", "end"])
+    return run
 
 
 def repeats_in(rows: pa.RecordBatch) -> list[pa.Array]:
@@ -176,23 +213,19 @@ def marks(windows: np.ndarray, at: np.ndarray, places: tuple[int, ...], seed: in
     return mark
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window by itself, with 128 bits of hash over all its bytes."""
+def _windows(group_bytes: int):
+    """Every window of the heavy groups by itself, with 128 bits of hash over all its bytes."""
     places = (*range(0, LENGTH - 8, 8), LENGTH - 8)
-    for batch in slices(batches, "piece"):
-        for doc, start, piece in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "piece"))):
-            windows = sliding_window_view(np.frombuffer(piece, np.uint8), LENGTH)
-            for first in range(0, len(windows), SUFFIX_BYTES):
-                at = np.arange(first, min(first + SUFFIX_BYTES, len(windows)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, heavy in by_weight(batches, group_bytes):
+            rows = rows.filter(pc.is_valid(rows.column("piece"))) if heavy else rows.slice(0, 0)
+            for doc, start, piece in zip(*(rows.column(c).to_pylist() for c in ("doc", "start", "piece"))):
+                windows = sliding_window_view(np.frombuffer(piece, np.uint8), LENGTH)
+                at = np.arange(len(windows))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc)), pa.array(start + at), *(
                     pa.array(signed(marks(windows, at, places, seed))) for seed in (1, 2))], names=["doc", "start", "a", "b"])
-
-
-def _later(windows: DataFrame) -> DataFrame:
-    """Spans of the windows that have an equal one earlier."""
-    first = windows.groupBy("a", "b").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (windows.join(first, ["a", "b"]).where(F.struct("doc", "start") > F.col("first"))
-            .select("doc", "start", (F.col("start") + LENGTH).alias("end")))
+    return run
 
 
 def merged(starts: list[int], ends: list[int]) -> list[list[int]]:
@@ -223,16 +256,13 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", gro
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("hash", "run")).alias("runs"))
     pieces = (rows.join(runs.hint("shuffle_hash"), "doc")
               .mapInArrow(_pieces, "hash long, doc long, start long, n int, piece binary"))
-    # All that follows reads one exchange of the pieces; that takes the same columns each time.
-    pieces = pieces.repartition(parts, "hash")
-    size = F.when(F.col("doc").isNotNull() & F.col("start").isNotNull() & F.col("n").isNotNull(), F.octet_length("piece"))
-    heavy = pieces.groupBy("hash").agg(F.sum(size).alias("size")).where(F.col("size") > group_bytes)
-    known = F.col("piece").isNull()  # repeats for certain, whatever its hash
-    light = pieces.join(heavy.select(F.col("hash").alias("big")), (F.col("hash") == F.col("big")) & ~known, "left_anti")
-    light = light.sortWithinPartitions("hash")
-    cut = light.mapInArrow(_cut, "doc long, start long, end long")
-    single = pieces.join(heavy, "hash", "left_semi").where(~known).mapInArrow(_windows, "doc long, start long, a long, b long")
-    cut = cut.unionByName(_later(single))
+    # Both functions read one exchange of the pieces.
+    pieces = pieces.repartition(parts, "hash").sortWithinPartitions("hash")
+    cut = pieces.mapInArrow(_cut(group_bytes), "doc long, start long, end long")
+    single = pieces.mapInArrow(_windows(group_bytes), "doc long, start long, a long, b long")
+    copy = F.row_number().over(Window.partitionBy("a", "b").orderBy("doc", "start"))
+    later = single.withColumn("copy", copy).where("copy > 1").select("doc", "start", (F.col("start") + LENGTH).alias("end"))
+    cut = cut.unionByName(later)
     cut = cut.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     schema = T.StructType([T.StructField(doc, T.LongType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
