@@ -91,6 +91,6 @@ def all_null(columns: list[str]) -> Column:
 
 
 def count_distinct_with_null(c: str | Column) -> Column:
-    """Distinct values where NULL counts as one value of its own."""
+    """Distinct values where NULL counts as one value of its own; 0 over no rows."""
     c = col_or(c)
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))

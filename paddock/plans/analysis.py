@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import exact_mean, mean_half_up
-from paddock.operators.relational import latest_snapshot, rank_within
+from paddock.operators.relational import latest_snapshot, rank_over_ranges, rank_within
 from paddock.plans import presentation
 from paddock.sources.feeds import FEEDS, to_processed
 from paddock.sources.layouts import FeedTables
@@ -34,15 +34,11 @@ def dominance(scores: DataFrame, entity: str, first_year: int | None = None,
 
 
 def ranked(scores: DataFrame, entity: str, rank_name: str, more_than: int) -> DataFrame:
-    """All-time measures per ``entity`` plus a rank by the unrounded mean.
-
-    The global window runs on the aggregated rows (one per qualifying entity).
-    """
+    """All-time measures per ``entity`` plus a rank by the unrounded mean, ties sharing a rank."""
     grouped = _measures(scores, [entity]).where(F.col("total_races") > more_than)
-    out = grouped.select(
-        entity, "total_races", "total_points",
-        mean_half_up("total_points", "total_races").alias("avg_point"),
-        rank_within(None, [exact_mean("total_points", "total_races").desc()]).alias(rank_name))
+    grouped = rank_over_ranges(grouped.withColumn("mean", exact_mean("total_points", "total_races")), "mean", rank_name)
+    out = grouped.select(entity, "total_races", "total_points",
+                         mean_half_up("total_points", "total_races").alias("avg_point"), rank_name)
     return out.orderBy(F.col("avg_point").desc())
 
 

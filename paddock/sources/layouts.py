@@ -16,6 +16,7 @@ Raw tables over either layout can be registered in the catalog without copying d
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,15 @@ from pyspark.sql import functions as F
 
 from paddock.sources.feeds import FEEDS, Feed
 
-DATE_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+def delivery_folder(feed: Feed) -> Column:
+    """The name of the delivery folder a row's file lies in, however the folders above are called.
+
+    What the provider sends as one file may also be a folder of part files.
+    """
+    file = re.escape(feed.raw_path).replace(r"\*", "[^/]*")
+    folder = F.regexp_extract("_metadata.file_path", f"/([^/]+)/{file}(?:/[^/]*)?$", 1)
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
 
 
 class FeedTables:
@@ -84,7 +93,7 @@ class DatedFolders:
 
     def read(self, feed: Feed | str) -> DataFrame:
         feed = FEEDS[feed] if isinstance(feed, str) else feed
-        return self._load(feed, "*", F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1))
+        return self._load(feed, "*", delivery_folder(feed))
 
     def deliveries(self, feeds=None) -> list[str]:
         dates = reduce(DataFrame.union, [self.read(f).select("file_date") for f in (feeds or FEEDS.values())]).distinct()

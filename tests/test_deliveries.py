@@ -74,3 +74,14 @@ def test_season_that_a_race_leaves(spark):
         for table in ("driver_standings", "constructor_standings"):
             seasons = spark.table(layers.presentation(table)).select(F.col("race_year")).collect()
             assert [r.race_year for r in seasons] == [year]
+
+
+def test_the_folder_below_the_root_names_the_delivery(spark, scratch):
+    """Neither a date in the root's own path nor an unusual folder name misleads."""
+    root = f"{scratch}/copied/2020-01-01/feeds"
+    for name in ("2021-03-28", "week 1+2"):
+        spark.sql("SELECT 1L raceId").write.json(f"{root}/{name}/results.json")
+        spark.sql("SELECT 1L, 2L, 3").write.csv(f"{root}/{name}/lap_times/lap_times_split1.csv")
+    source = DatedFolders(spark, root)
+    assert source.deliveries(["results"]) == source.deliveries(["lap_times"]) == ["2021-03-28", "week 1+2"]
+    assert source.read_delivery("results", "week 1+2").count() == 1
