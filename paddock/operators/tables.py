@@ -3,13 +3,12 @@
 Partition replacement is the unit of incremental load.  Spark's dynamic partition
 overwrite only keeps the other partitions when it is stored with the table or set on
 the session, and ``insertInto`` binds columns by position; both traps are handled
-here, so callers can pass frames in any column order.
+here, so callers can pass frames in any column order.  No setting of the session is
+changed, so tables can be written at the same time.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +20,6 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-@contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Set dynamic partition overwrite for the session and restore the previous value."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def columns_of(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
@@ -98,8 +82,7 @@ def replace_partitions(df: DataFrame, table: str, key: str | list[str],
         writer.saveAsTable(table)
         return
     target = columns_of(spark, table)
-    with dynamic_partition_overwrite(spark):
-        align_to(df, target).write.insertInto(table, overwrite=True)
+    align_to(df, target).write.insertInto(table, overwrite=True)
 
 
 def without_outdated(df: DataFrame, table: str, key: str, date_col: str = "file_date") -> DataFrame:

@@ -22,6 +22,8 @@ control list.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,13 +43,14 @@ from paddock.operators.tables import (
 from paddock.operators.relational import latest_per_key, latest_per_key_window
 from paddock.plans import presentation, state
 from paddock.plans.state import RACE_RESULTS_COLUMNS, join_wide
-from paddock.session import new_run_id, stable_id, work_root
+from paddock.session import ensure_checkpoint_dir, new_run_id, stable_id, work_root
 from paddock.sources.feeds import FEEDS, Feed, to_processed
 from paddock.sources.layouts import FeedTables
 
 PRESENTATION_TABLES = ["race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results"]
 CONTROL_TABLE = "completed_deliveries"
+TABLES_AT_ONCE = 8
 RACE_RESULTS_KEYS = ["race_year", "race_id"]
 
 
@@ -73,6 +76,10 @@ class Layers:
     def control(self) -> str:
         return f"{self.db('control')}.{CONTROL_TABLE}"
 
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.db('control')}.withdrawn_deliveries"
+
     @property
     def scores_state(self) -> str:
         return f"{self.db('control')}.scores_state"
@@ -116,6 +123,7 @@ def create_layers(spark: SparkSession, layers: Layers) -> None:
         layers.presentation("constructor_standings"): season,
         layers.presentation("calculated_race_results"): {},
         layers.control: {"file_date": "string"},
+        layers.withdrawn: {"file_date": "string"},
         layers.scores_state: {}}
     for table, keys in tables.items():
         if table.split(".")[0] in map(layers.db, new):
@@ -128,6 +136,13 @@ def drop_layers(spark: SparkSession, layers: Layers) -> None:
         spark.sql(f"DROP DATABASE IF EXISTS {layers.db(layer)} CASCADE")
 
 
+def at_once(step: Callable, items: Iterable) -> None:
+    """Run ``step`` for several tables at the same time; raises what any of them raises."""
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as threads:
+        for done in [threads.submit(step, item) for item in items]:
+            done.result()
+
+
 # ---------------------------------------------------------------------------
 # Loads
 
@@ -169,9 +184,8 @@ def delivery_report(source, file_date: str, feeds=None) -> DataFrame:
 
 def ingest_delivery(spark: SparkSession, source, layers: Layers, file_date: str,
                     data_source: str = "", ingested_at=None, late: bool = False) -> DataFrame:
-    """Load all eight feeds of one delivery, dimensions first; returns the delivery report."""
-    for feed in FEEDS.values():
-        load_feed(spark, source, layers, feed, file_date, data_source, ingested_at, late)
+    """Load all eight feeds of one delivery; returns the delivery report."""
+    at_once(lambda feed: load_feed(spark, source, layers, feed, file_date, data_source, ingested_at, late), FEEDS.values())
     return delivery_report(source, file_date)
 
 
@@ -216,8 +230,8 @@ def _delivered_results(spark: SparkSession, layers: Layers, file_date: str, sour
     return spark.table(layers.processed("results")).where(F.col("file_date") == F.lit(file_date))
 
 
-def _drop_moved_races(spark: SparkSession, table: str, rows: DataFrame) -> set:
-    """Remove partitions of the races in ``rows`` that sit under another season; returns those seasons.
+def _drop_moved_races(spark: SparkSession, table: str, rows: DataFrame, races: DataFrame | None = None) -> set:
+    """Remove partitions that ``rows`` do not write, of their races or of all ``races``; returns their seasons.
 
     A race whose season changed in a later delivery would otherwise keep its old
     partition.  Partition names come from the catalog; only moved races reach the driver.
@@ -230,7 +244,7 @@ def _drop_moved_races(spark: SparkSession, table: str, rows: DataFrame) -> set:
     written = rows.select(*RACE_RESULTS_KEYS).distinct()
     race = F.col("held_race_id").eqNullSafe(F.col("race_id"))
     season = F.col("held_race_year").eqNullSafe(F.col("race_year"))
-    moved = held.join(written, race, "left_semi").join(written, race & season, "left_anti").collect()
+    moved = held.join(written if races is None else races, race, "left_semi").join(written, race & season, "left_anti").collect()
     remove_partitions(spark, table, [{"race_year": r.held_race_year, "race_id": r.held_race_id} for r in moved])
     return {r.held_race_year for r in moved}
 
@@ -296,9 +310,12 @@ def _rerank_seasons(spark: SparkSession, layers: Layers, seasons: list) -> None:
     rows = _race_results(spark, layers).where(_season_filter(seasons)).persist()
     try:
         emptied = set(seasons) - {r.race_year for r in rows.select("race_year").distinct().collect()}
-        for table, ranked in _standings(layers, rows):
+
+        def rank(standing: tuple[str, DataFrame]) -> None:
+            table, ranked = standing
             replace_partitions(ranked, table, "race_year", layers.folder(table))
             remove_partitions(spark, table, [{"race_year": season} for season in emptied])
+        at_once(rank, _standings(layers, rows))
     finally:
         rows.unpersist()
 
@@ -324,10 +341,13 @@ def process_delivery(spark: SparkSession, source, layers: Layers, file_date: str
     may arrive after newer ones: what those brought stays.
     """
     create_layers(spark, layers)
-    late = any(done > file_date for done in completed_deliveries(spark, layers))
+    withdrawn = withdrawn_deliveries(spark, layers)
+    late = any(done > file_date for done in completed_deliveries(spark, layers) - withdrawn)
     ingest_delivery(spark, source, layers, file_date, data_source, late=late)
     races, seasons = _refresh(spark, layers, file_date, created_at, source, with_scores, late)
     _record_completion(spark, source, layers, file_date, races, seasons)
+    if file_date in withdrawn:  # sent again
+        remove_partitions(spark, layers.withdrawn, [{"file_date": file_date}])
     if with_scores:
         _record_scores(spark, layers, file_date)
     return touched_standings(spark, layers, file_date)
@@ -359,11 +379,82 @@ def completed_deliveries(spark: SparkSession, layers: Layers) -> set[str]:
     return {r.file_date for r in spark.table(layers.control).select("file_date").collect()}
 
 
+def withdrawn_deliveries(spark: SparkSession, layers: Layers) -> set[str]:
+    if not table_exists(spark, layers.withdrawn):
+        return set()
+    return {r.file_date for r in spark.table(layers.withdrawn).select("file_date").collect()}
+
+
 def delivery_log(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.table(layers.control).select("file_date", "results_rows", "races_written",
                                               "seasons_reranked")
 
 
+# ---------------------------------------------------------------------------
+# Taking a delivery back
+
+
+def withdraw_delivery(spark: SparkSession, source, layers: Layers, file_date: str, data_source: str = "") -> DataFrame:
+    """Undo one processed delivery; returns ``(table_name, rows_before, rows_after)`` of the twelve tables.
+
+    Every table ends as if the delivery had never been sent.  Its races get back the rows
+    of the latest other delivery that carries them, read from the feeds, or disappear; if
+    it was the newest, the dimensions return to the snapshot before.  A delivery that never
+    came, or is already withdrawn, changes nothing.  ``resume`` leaves a withdrawn delivery
+    alone; ``process_delivery`` takes it in again.
+
+    All steps follow from the feeds alone and the withdrawal is recorded last, so an
+    interrupted one can be run again.
+    """
+    before = spark.createDataFrame([tuple(r) for r in table_counts(spark, layers).collect()], "table_name STRING, rows_before LONG")
+    kept = completed_deliveries(spark, layers) - withdrawn_deliveries(spark, layers)
+    if file_date in kept:
+        _withdraw(spark, source, layers, file_date, kept - {file_date}, data_source)
+        mark = spark.createDataFrame([(file_date,)], "file_date STRING").withColumn("withdrawn_at", F.current_timestamp())
+        replace_partitions(mark, layers.withdrawn, "file_date", layers.folder(layers.withdrawn), cluster=False)
+    return before.join(table_counts(spark, layers).withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def _withdraw(spark: SparkSession, source, layers: Layers, file_date: str, others: set[str], data_source: str) -> None:
+    ensure_checkpoint_dir(spark)
+    newest = max(others, default=None)
+    still = F.col("file_date").isin(sorted(others))
+
+    def of_its_races(rows: DataFrame, key: str, feed: str = "results") -> tuple[DataFrame, DataFrame]:
+        """The delivery's races in ``feed``, and their rows in ``rows`` from all other deliveries."""
+        races = source.read_delivery(feed, file_date).select(F.col(FEEDS[feed].key).alias("race_id")).distinct().checkpoint()
+        return races, rows.where(still).join(races.withColumnRenamed("race_id", "_race"), F.col(key).eqNullSafe(F.col("_race")), "left_semi")
+
+    def restore(feed: Feed) -> None:
+        table = layers.processed(feed.name)
+        if feed.kind == "dimension":
+            if newest is None or newest < file_date:
+                rows = source.read_delivery(feed, newest) if newest else source.read_delivery(feed, file_date).limit(0)
+                overwrite_table(to_processed(rows, feed, data_source), table, layers.folder(table))
+            return
+        races, rows = of_its_races(source.read(feed), feed.key, feed.name)
+        rows = to_processed(latest_per_key(rows, feed.key), feed, data_source).persist()
+        replace_partitions(rows, table, feed.partition_key, layers.folder(table))
+        key = F.col("race_id")
+        gone = races.join(rows.select(key.alias("_race")).distinct(), key.eqNullSafe(F.col("_race")), "left_anti").collect()
+        remove_partitions(spark, table, [{"race_id": r.race_id} for r in gone])
+        rows.unpersist()
+
+    at_once(restore, FEEDS.values())
+
+    joined = join_wide(*[state.all_deliveries(source, f, data_source) for f in
+                         ("results", "races", "constructors", "drivers", "circuits")], same_delivery=True)
+    races, rows = of_its_races(joined, "race_id")
+    rows, table = latest_per_key_window(rows, "race_id").persist(), layers.presentation("race_results")
+    mine = joined.where(F.col("file_date") == file_date).select("race_year")
+    seasons = {r.race_year for r in rows.select("race_year").union(mine).distinct().collect()}
+    seasons |= _drop_moved_races(spark, table, rows, races)
+    replace_partitions(rows, table, RACE_RESULTS_KEYS, layers.folder(table))
+    rows.unpersist()
+    _rerank_seasons(spark, layers, sorted(seasons, key=lambda y: (y is None, y)))
+    rebuild_scores(spark, layers)
+
+
 def resume(spark: SparkSession, source, layers: Layers, data_source: str = "",
            until: str | None = None) -> list[str]:
     """Process, in date order, every delivery (up to ``until``) not yet recorded as complete.
@@ -405,30 +496,29 @@ def bootstrap(spark: SparkSession, source, layers: Layers, data_source: str = ""
     if not deliveries:
         return []
     last = deliveries[-1]
-    frames = {}
-    for feed in FEEDS.values():
+    # Kept in memory for the score table below instead of re-listing every race folder.
+    results = to_processed(latest_per_key(source.read("results"), FEEDS["results"].key), FEEDS["results"], data_source).persist()
+
+    def load(feed: Feed) -> None:
         raw, table = source.read(feed), layers.processed(feed.name)
         if feed.kind == "dimension":
-            rows = to_processed(raw.where(F.col("file_date") == F.lit(last)), feed, data_source)
-            overwrite_table(rows, table, layers.folder(table))
+            overwrite_table(to_processed(raw.where(F.col("file_date") == F.lit(last)), feed, data_source), table, layers.folder(table))
         else:
-            rows = to_processed(latest_per_key(raw, feed.key), feed, data_source)
-            if feed.name == "results":
-                # Kept in memory for the score table below instead of re-listing every race folder.
-                rows = rows.persist()
+            rows = results if feed.name == "results" else to_processed(latest_per_key(raw, feed.key), feed, data_source)
             replace_partitions(rows, table, feed.partition_key, layers.folder(table))
         spark.catalog.refreshTable(table)
-        frames[feed.name] = rows
+
+    at_once(load, FEEDS.values())
 
     joined = join_wide(*[state.all_deliveries(source, f, data_source) for f in
                          ("results", "races", "constructors", "drivers", "circuits")],
                        same_delivery=True, created_at=created_at).persist()
     try:
-        final, table = latest_per_key_window(joined, "race_id"), layers.presentation("race_results")
-        replace_partitions(final, table, RACE_RESULTS_KEYS, layers.folder(table))
-        for table, ranked in _standings(layers, final):
-            replace_partitions(ranked, table, "race_year", layers.folder(table))
-        scores = presentation.scores(frames["results"], spark.table(layers.processed("drivers")),
+        final = latest_per_key_window(joined, "race_id")
+        wide = (layers.presentation("race_results"), final)
+        at_once(lambda t: replace_partitions(t[1], t[0], RACE_RESULTS_KEYS if t is wide else "race_year", layers.folder(t[0])),
+                [wide, *_standings(layers, final)])
+        scores = presentation.scores(results, spark.table(layers.processed("drivers")),
                                      spark.table(layers.processed("constructors")),
                                      spark.table(layers.processed("races")))
         table = layers.presentation("calculated_race_results")
@@ -447,7 +537,7 @@ def bootstrap(spark: SparkSession, source, layers: Layers, data_source: str = ""
         _record_scores(spark, layers, last)
     finally:
         joined.unpersist()
-        frames["results"].unpersist()
+        results.unpersist()
     for name in PRESENTATION_TABLES:
         spark.catalog.refreshTable(layers.presentation(name))
     return deliveries
@@ -592,6 +682,13 @@ def run_replay_all_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return replay_all_deliveries(spark, source, layers)
 
 
+def run_withdraw_delivery(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """Bring new layers up to the last delivery, then take back one, by default the last."""
+    source, layers = _fresh(spark, root, "withdraw")
+    deliveries = bootstrap(spark, source, layers)
+    return withdraw_delivery(spark, source, layers, file_date or deliveries[-1])
+
+
 def run_rebuild_layers(spark: SparkSession, root: str) -> DataFrame:
     source, layers = _fresh(spark, root, "rebuild")
     return rebuild_layers(spark, source, layers)
