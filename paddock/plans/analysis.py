@@ -117,6 +117,21 @@ def points_by_nationality(race_results: DataFrame) -> DataFrame:
                  F.count_distinct("driver_name").alias("drivers")))
 
 
+def season_cube(race_results: DataFrame) -> DataFrame:
+    """Totals at all levels of season, nationality and team, in one aggregation.
+
+    ``by_year``, ``by_nationality`` and ``by_team`` tell a group of missing values (true)
+    from a total over all values (false), as the column is null for both.
+    """
+    levels = {"by_year": "race_year", "by_nationality": "driver_nationality", "by_team": "team"}
+    totals = race_results.cube(*levels.values()).agg(
+        *[(F.grouping(c) == 0).alias(flag) for flag, c in levels.items()],
+        F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("points"),
+        F.count_if(F.col("position") == 1).alias("wins"),
+        F.count_distinct("race_id").alias("races"), F.count_distinct("driver_name").alias("drivers"))
+    return totals.select(*levels, *levels.values(), "points", "wins", "races", "drivers")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over feed tables
 
@@ -186,6 +201,10 @@ def run_points_by_nationality(spark: SparkSession, root: str) -> DataFrame:
     return points_by_nationality(presentation.final_race_results(spark, root))
 
 
+def run_season_cube(spark: SparkSession, root: str) -> DataFrame:
+    return season_cube(presentation.final_race_results(spark, root))
+
+
 def run_race_report(spark: SparkSession, root: str, race_year: int = 2020,
                     circuit_location: str | None = None) -> DataFrame:
     return presentation.run_race_report(spark, root, race_year, circuit_location)

@@ -203,6 +203,30 @@ def partition_row_counts(table: DataFrame, key: str = "race_id") -> DataFrame:
                  .orderBy(F.col(key).desc_nulls_last()))
 
 
+def driver_identity_audit(race_results: DataFrame) -> DataFrame:
+    """Per driver id, how far a search by name is from the driver's own results.
+
+    ``race_results`` has the ``driver_id`` of each row.  ``merged_with`` counts the other ids
+    under the driver's names.  For the many drivers with one name that follows from the
+    name's number of ids; only ids with several names need theirs told apart.
+    """
+    points = F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0)))
+    own = race_results.groupBy("driver_id", "driver_name").agg(points.alias("own"))
+    under = own.groupBy(F.col("driver_name").alias("name")).agg(F.count("*").alias("ids"), F.sum("own").alias("all"))
+    named = own.join(under, F.col("driver_name").eqNullSafe(F.col("name")))
+    drivers = named.groupBy("driver_id").agg(F.count("*").alias("names"), F.max("ids").alias("ids"), F.sum("own").alias("own_points"),
+                                             F.max("all").alias("credited_points"))
+    several = own.join(drivers.where("names > 1").select("driver_id"), "driver_id").select("driver_id", F.col("driver_name").alias("name"))
+    others = own.select(F.col("driver_id").alias("other"), "driver_name").join(several, F.col("driver_name").eqNullSafe(F.col("name")))
+    others = others.groupBy("driver_id").agg(F.count_distinct("other").alias("found"))
+    return drivers.join(others, "driver_id", "left").select(
+        "driver_id", "names", (F.coalesce("found", "ids") - 1).alias("merged_with"), "own_points", "credited_points")
+
+
+def run_driver_identity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return driver_identity_audit(state.final_race_results(FeedTables(spark, root), keep=("driver_id",)))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over feed tables
 

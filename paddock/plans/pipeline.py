@@ -27,8 +27,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.functions.columns import count_distinct_with_null
 from paddock.operators.tables import (
@@ -45,7 +46,7 @@ from paddock.plans import presentation, state
 from paddock.plans.state import RACE_RESULTS_COLUMNS, join_wide
 from paddock.session import ensure_checkpoint_dir, new_run_id, stable_id, work_root
 from paddock.sources.feeds import FEEDS, Feed, to_processed
-from paddock.sources.layouts import FeedTables
+from paddock.sources.layouts import DatedFolders, FeedTables
 
 PRESENTATION_TABLES = ["race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results"]
@@ -197,6 +198,35 @@ def load_feed_history(spark: SparkSession, source, layers: Layers, feed: str,
     return spark.table(layers.processed(feed))
 
 
+def ingest_folders(spark: SparkSession, source: DatedFolders, layers: Layers, data_source: str = "") -> DataFrame:
+    """Load every folder of raw files into the processed tables, each feed in the order of its deliveries.
+
+    Returns ``(file_date, feed, delivered, row_count, filled_values)`` for every folder and
+    feed: whether the folder has the feed, its rows, and their values that are not null,
+    those inside a nested column counted one by one.  A folder that lacks a feed leaves its
+    table as it is.
+    """
+    create_layers(spark, layers)
+
+    def load(feed: str) -> None:
+        for file_date in source.deliveries([feed]):
+            load_feed(spark, source, layers, feed, file_date, data_source)
+    at_once(load, FEEDS)
+    folders = reduce(DataFrame.union, [source.delivered(f) for f in FEEDS.values()]).distinct().withColumnRenamed("file_date", "folder")
+    parts = []
+    for feed in FEEDS.values():
+        rows = source.read(feed)
+        columns = [f"{f.name}.{inner}" for f in rows.drop("file_date").schema
+                   for inner in (f.dataType.names if isinstance(f.dataType, StructType) else [""])]
+        filled = reduce(Column.__add__, [F.col(c.rstrip(".")).isNotNull().cast("long") for c in columns])
+        found = rows.groupBy("file_date").agg(F.count("*").alias("n"), F.sum(filled).alias("filled"))
+        found = source.delivered(feed).withColumn("here", F.lit(True)).join(found, "file_date", "left")
+        parts.append(folders.join(found, F.col("folder") == F.col("file_date"), "left").select(
+            F.col("folder").alias("file_date"), F.lit(feed.name).alias("feed"), F.coalesce("here", F.lit(False)).alias("delivered"),
+            F.coalesce("n", F.lit(0)).alias("row_count"), F.coalesce("filled", F.lit(0)).alias("filled_values")))
+    return reduce(DataFrame.union, parts)
+
+
 # ---------------------------------------------------------------------------
 # Presentation
 

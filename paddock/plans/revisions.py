@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.relational import latest_per_key, latest_snapshot
 from paddock.operators.tables import overwrite_table
 from paddock.plans import pipeline, state
-from paddock.sources.feeds import DIMENSIONS
+from paddock.sources.feeds import DIMENSIONS, FEEDS, to_processed
 from paddock.sources.layouts import FeedTables
 
 
@@ -126,10 +127,26 @@ def store_histories(spark: SparkSession, source, layers: pipeline.Layers) -> Dat
     return spans
 
 
+def results_as_of(source, as_of: str) -> DataFrame:
+    """All wide results as the delivery ``as_of`` knew them; later deliveries count for nothing.
+
+    Each race has the rows of its latest delivery until then, under the names, teams and
+    circuits of the newest snapshots until then, also where those came after the race.
+    """
+    until = lambda name: source.read(name).where(F.col("file_date") <= as_of)
+    results = to_processed(latest_per_key(until("results"), FEEDS["results"].key), FEEDS["results"])
+    dimensions = [to_processed(latest_snapshot(until(name)), FEEDS[name]) for name in ("races", "constructors", "drivers", "circuits")]
+    return state.join_wide(results, *dimensions, same_delivery=False).drop("created_date")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over feed tables
 
 
+def run_results_as_of(spark: SparkSession, root: str, as_of: str = "2021-04-18") -> DataFrame:
+    return results_as_of(FeedTables(spark, root), as_of)
+
+
 def run_result_corrections(spark: SparkSession, root: str) -> DataFrame:
     return result_corrections(FeedTables(spark, root).read("results"))
 

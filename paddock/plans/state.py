@@ -44,9 +44,11 @@ def all_deliveries(source, feed: str, data_source: str = "", ingested_at=None) -
 
 
 def join_wide(results: DataFrame, races: DataFrame, constructors: DataFrame, drivers: DataFrame,
-              circuits: DataFrame, same_delivery: bool, created_at=None) -> DataFrame:
+              circuits: DataFrame, same_delivery: bool, created_at=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Processed results joined to races, circuits, constructors and drivers (inner joins).
 
+    ``keep`` names ids (``driver_id``, ``constructor_id``) to return as well.
+
     With ``same_delivery`` each row only meets dimension rows of its own ``file_date``;
     that is how one delivery's refresh sees the snapshots loaded with it.  Whether a
     dimension is broadcast is left to the planner's size threshold and to adaptive
@@ -67,7 +69,7 @@ def join_wide(results: DataFrame, races: DataFrame, constructors: DataFrame, dri
                .join(co, ["constructor_id", *extra], "inner")
                .join(dr, ["driver_id", *extra], "inner"))
     return joined.select(*[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],
-                         audit_timestamp(created_at).alias("created_date")).select(*RACE_RESULTS_COLUMNS)
+                         audit_timestamp(created_at).alias("created_date"), *keep).select(*RACE_RESULTS_COLUMNS, *keep)
 
 
 def delivered_race_results(source, created_at=None) -> DataFrame:
@@ -76,7 +78,7 @@ def delivered_race_results(source, created_at=None) -> DataFrame:
                      same_delivery=True, created_at=created_at)
 
 
-def final_race_results(source, created_at=None, seasons: list[int] | None = None) -> DataFrame:
+def final_race_results(source, created_at=None, seasons: list[int] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The wide results table after every delivery (see ``plans.presentation``).
 
     With ``seasons`` only their rows are returned, and only races that some snapshot lists
@@ -89,7 +91,7 @@ def final_race_results(source, created_at=None, seasons: list[int] | None = None
         results = results.join(listed.select(F.col("raceId").alias("race_id")).distinct(), "race_id", "left_semi")
     joined = join_wide(results, all_deliveries(source, "races"),
                        all_deliveries(source, "constructors"), all_deliveries(source, "drivers"),
-                       all_deliveries(source, "circuits"), same_delivery=True, created_at=created_at)
+                       all_deliveries(source, "circuits"), same_delivery=True, created_at=created_at, keep=keep)
     final = latest_per_key_window(joined, "race_id")
     return final if seasons is None else final.where(F.col("race_year").isin(list(seasons)))
 

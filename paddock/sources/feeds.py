@@ -19,6 +19,10 @@ from paddock.functions.columns import full_name, lineage, race_start
 
 Derived = Callable[[], Column]
 
+# Quotes inside a quoted value are doubled, and it may hold line breaks.  Only nothing at all is
+# null: the quoted empty text would be too if it were the same as ``nullValue``.
+CSV = {"escape": '"', "multiLine": "true", "nullValue": "\0"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -65,7 +69,7 @@ CIRCUITS = Feed(
     name="circuits", kind="dimension",
     schema=("circuitId BIGINT, circuitRef STRING, name STRING, location STRING, country STRING, "
             "lat DOUBLE, lng DOUBLE, alt INT, url STRING"),
-    raw_path="circuits.csv", raw_format="csv", raw_options={"header": "true"},
+    raw_path="circuits.csv", raw_format="csv", raw_options={"header": "true"} | CSV,
     key="circuitId",
     columns=(("circuit_id", "circuitId"), ("circuit_ref", "circuitRef"), ("name", "name"),
              ("location", "location"), ("country", "country"), ("latitude", "lat"),
@@ -76,7 +80,7 @@ RACES = Feed(
     name="races", kind="dimension",
     schema=("raceId BIGINT, year INT, round INT, circuitId BIGINT, name STRING, date DATE, "
             "time STRING, url STRING"),
-    raw_path="races.csv", raw_format="csv", raw_options={"header": "true"},
+    raw_path="races.csv", raw_format="csv", raw_options={"header": "true"} | CSV,
     key="raceId",
     columns=(("race_id", "raceId"), ("race_year", "year"), ("round", "round"),
              ("circuit_id", "circuitId"), ("name", "name"),
@@ -134,7 +138,7 @@ PIT_STOPS = Feed(
 LAP_TIMES = Feed(
     name="lap_times", kind="fact",
     schema="raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
-    raw_path="lap_times/lap_times_split*.csv", raw_format="csv", raw_options={"header": "false"},
+    raw_path="lap_times/lap_times_split*.csv", raw_format="csv", raw_options={"header": "false"} | CSV,
     key="raceId", partition_key="race_id",
     columns=(("driver_id", "driverId"), ("lap", "lap"), ("position", "position"), ("time", "time"),
              ("milliseconds", "milliseconds"), ("race_id", "raceId")),

@@ -95,8 +95,19 @@ class DatedFolders:
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         return self._load(feed, "*", delivery_folder(feed))
 
+    def delivered(self, feed: Feed | str) -> DataFrame:
+        """``(file_date)`` of the folders that hold the feed, even without rows, but not as an empty file; no file is read."""
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
+        try:
+            files = self.spark.read.format("binaryFile").load(f"{self.root}/*/{feed.raw_path}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], "file_date STRING")
+        return files.select(delivery_folder(feed).alias("file_date")).distinct()
+
     def deliveries(self, feeds=None) -> list[str]:
-        dates = reduce(DataFrame.union, [self.read(f).select("file_date") for f in (feeds or FEEDS.values())]).distinct()
+        dates = reduce(DataFrame.union, [self.delivered(f) for f in (feeds or FEEDS.values())]).distinct()
         return sorted(r.file_date for r in dates.collect())
 
     def raw_table_ddl(self, feed: Feed) -> tuple[str, str, dict]:

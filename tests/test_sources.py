@@ -1,5 +1,7 @@
 """Raw delivery folders (CSV and JSON, as a provider sends them) read back exactly."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def _write_delivery(spark, tables, root, file_date):
         if feed.raw_format == "csv":
             parts = 3 if "*" in feed.raw_path else 1
             folder = f"{base}/_tmp_{name}"
-            (df.repartition(parts).write.option("header", feed.raw_options.get("header", "false"))
+            (df.repartition(parts).write.option("header", feed.raw_options.get("header", "false")).option("escape", '"')
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(folder))
             _move_parts(spark, folder, f"{base}/{feed.raw_path}", "csv")
@@ -101,3 +103,27 @@ def test_pipeline_runs_on_dated_folders(spark, raw_root, small):
     pipeline.resume(spark, FirstThree(spark, small), tables_layers)
     for name in ("results", "lap_times", "qualifying"):
         same_rows(spark.table(layers.processed(name)), spark.table(tables_layers.processed(name)).toPandas())
+
+
+def test_folders_that_lack_feeds_and_odd_values(spark, scratch):
+    """Made-up files: quotes, line breaks, placeholders, empty and missing values; most feeds are missing."""
+    root = f"{scratch}/odd-folders"
+    place = ['"a ""quoted"", name"', '"two\nlines"', '""', "", "\\N", '" padded "']
+    files = {"2021-01-01/circuits.csv": "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
+                                        + "".join(f"{i},r,{p},l,c,1.5,2.5,,u\n" for i, p in enumerate(place)),
+             "2021-01-08/drivers.json": '{"driverId":1,"name":{"forename":"A"}}\n{}\n',
+             "2021-01-08/lap_times/lap_times_split1.csv": "1,2,3,,1:30.000,90000\n,,,,,\n",
+             "2021-01-08/lap_times/lap_times_split2.csv": "2,2,3,1,,\n",
+             "2021-01-08/results.json": "\n"}
+    for name, text in files.items():
+        path = Path(root, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    source, layers = DatedFolders(spark, root), pipeline.new_layers(spark, "odd")
+    names = {r.circuitId: r.name for r in source.read("circuits").collect()}
+    assert list(names.values()) == ['a "quoted", name', "two\nlines", "", None, "\\N", " padded "]
+    found = {(r.file_date, r.feed): tuple(r)[2:] for r in pipeline.ingest_folders(spark, source, layers).collect()}
+    expected = {("2021-01-01", "circuits"): (True, 6, 47), ("2021-01-08", "drivers"): (True, 2, 2),
+                ("2021-01-08", "lap_times"): (True, 3, 9), ("2021-01-08", "results"): (True, 0, 0)}
+    assert found == {(date, feed): (False, 0, 0) for date in ("2021-01-01", "2021-01-08") for feed in FEEDS} | expected
+    assert spark.table(layers.processed("lap_times")).count() == 3
