@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import same_rows
+from helpers import duck, same_rows
 from paddock.plans import pipeline, presentation, state
+from paddock.plans.reference_sql import load_reference_sql
 from paddock.sources.layouts import FeedTables
-from paddock.streaming import deliveries
+from paddock.streaming import deliveries, timing
 
 
 def _land(tables, feed, landing, dates):
@@ -54,3 +55,14 @@ def test_live_standings_equal_the_final_standings(spark, odd):
     got = deliveries.run_live_driver_standings_stream(spark, odd)
     expected = presentation.driver_standings(state.final_race_results(FeedTables(spark, odd)))
     same_rows(got, expected.toPandas())
+
+
+def test_running_order_of_laps_in_any_order(spark, small, tmp_path):
+    """The laps of every race are split over two runs, later deliveries first."""
+    laps, landing = FeedTables(spark, small).read("lap_times"), str(tmp_path / "laps")
+    layers = pipeline.new_layers(spark, "timing")
+    for part in (1, 0):
+        rows = laps.where((F.coalesce("lap", F.lit(0)) % 2 == part))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        board = timing.live_race_order(spark, landing, layers, str(tmp_path / "checkpoint"))
+    same_rows(board, duck(small, load_reference_sql()["live_race_order"]))
