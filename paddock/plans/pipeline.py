@@ -232,7 +232,7 @@ def ingest_folders(spark: SparkSession, source: DatedFolders, layers: Layers, da
 
 
 def refresh_presentation(spark: SparkSession, layers: Layers, file_date: str,
-                         created_at=None, source=None, with_scores: bool = True) -> DataFrame:
+                         created_at=None, source=None, with_scores: bool = True, late: bool = False) -> DataFrame:
     """Refresh presentation for one loaded delivery; returns the race_results rows it wrote.
 
     1. The delivery's results rows, joined to the processed dimensions (which hold this
@@ -244,9 +244,10 @@ def refresh_presentation(spark: SparkSession, layers: Layers, file_date: str,
     race_results is stored in (race_year, race_id) partitions: a delivery still replaces
     exactly its races, and re-ranking a season reads only that season's folders.  With
     ``source`` the delivery's results are read from the delivery itself (the same rows
-    its load just wrote) instead of scanning every race partition for them.
+    its load just wrote) instead of scanning every race partition for them.  A ``late``
+    delivery, older than one already loaded, needs it for its own snapshots.
     """
-    _refresh(spark, layers, file_date, created_at, source, with_scores)
+    _refresh(spark, layers, file_date, created_at, source, with_scores, late)
     return _race_results(spark, layers).where(F.col("file_date") == F.lit(file_date))
 
 

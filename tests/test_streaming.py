@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from feeds_factory import write_feeds
 from helpers import duck, same_rows
 from paddock.plans import pipeline, presentation, state
 from paddock.plans.reference_sql import load_reference_sql
@@ -66,3 +67,14 @@ def test_running_order_of_laps_in_any_order(spark, small, tmp_path):
         rows.coalesce(1).write.mode("append").parquet(landing)
         board = timing.live_race_order(spark, landing, layers, str(tmp_path / "checkpoint"))
     same_rows(board, duck(small, load_reference_sql()["live_race_order"]))
+
+
+def test_standings_when_an_older_delivery_comes_last(spark, tmp_path):
+    feeds = write_feeds(spark, str(tmp_path / "feeds"), [("2021-01-01", [1, 2], {(1, 1), (2, 3)}), ("2021-01-08", [2, 3], None)])
+    tables, landing = FeedTables(spark, feeds), str(tmp_path / "landing")
+    layers = pipeline.new_layers(spark, "older_last")
+    for file_date in ("2021-01-08", "2021-01-01"):
+        _land(tables, "results", landing, [file_date])
+        got = deliveries.live_driver_standings(spark, landing, tables, layers, str(tmp_path / "checkpoint"))
+    same_rows(got, presentation.driver_standings(state.final_race_results(tables)).toPandas())
+    assert {r.file_date for r in spark.table(layers.processed("races")).collect()} == {"2021-01-08"}
