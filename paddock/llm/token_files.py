@@ -38,7 +38,8 @@ ESCAPE = 15
 BLOCK = 1024
 PAGE_BYTES = 4 << 20  # of text
 KNOWN_BYTES = 24 << 20
-JOINED = 2000
+JOINED = 2000  # words in one line for the tokenizer
+ENCODED_AT_ONCE = 8
 
 SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]"
 
@@ -115,7 +116,8 @@ class WordTokenizer:
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each text, all ids)."""
-        found = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+        found = [np.array(x.ids, np.uint32) for i in range(0, len(texts), ENCODED_AT_ONCE)
+                 for x in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
         return np.fromiter(map(len, found), np.int64, len(found)), np.concatenate([*found, np.empty(0, np.uint32)])
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
