@@ -1,4 +1,4 @@
-"""What deliveries change: corrected results, seasons to rank again, histories of dimension rows.
+"""What deliveries change: corrected results, seasons to rank again, standings, histories of dimension rows.
 
 A race sent again replaces its earlier rows.  Every job here sets a delivery's rows beside
 those they replace: a row counts as new in its own delivery and as old in the next one that
@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.relational import latest_per_key, latest_snapshot
-from paddock.operators.tables import overwrite_table
-from paddock.plans import pipeline, state
+from paddock.operators.relational import latest_per_key, latest_snapshot, rank_within
+from paddock.operators.tables import overwrite_table, replace_partitions
+from paddock.plans import pipeline, presentation, state
 from paddock.sources.feeds import DIMENSIONS, FEEDS, to_processed
 from paddock.sources.layouts import FeedTables
 
@@ -74,6 +74,53 @@ def seasons_to_rerank(written: DataFrame) -> DataFrame:
                              F.sum("grown").over(so_far).alias("season_rows"))
 
 
+def standings_changes(written: DataFrame, file_date: str | None = None) -> DataFrame:
+    """Rows of the season driver standings that each delivery inserts, updates or deletes.
+
+    ``written`` holds the wide results rows every delivery writes; with ``file_date`` only that
+    delivery's changes are returned.  A season's standings are computed once for each delivery
+    that writes races into it or takes a race from it, and set beside those after the delivery
+    before.  Applied in order, the changes build the standings; deletes have no measures.
+    """
+    keys = presentation.DRIVER_KEYS
+    per_race = written.groupBy("race_id", "file_date", *keys).agg(
+        F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("wins"))
+    versions = written.select("race_id", "file_date").distinct().withColumn(
+        "until", F.lead("file_date").over(Window.partitionBy("race_id").orderBy("file_date")))
+    per_race = per_race.join(versions, ["race_id", "file_date"]).withColumnRenamed("file_date", "since")
+    dates = F.explode(F.array_compact(F.array("since", "until")))
+    touched = per_race.select(F.col("race_year").alias("season"), dates.alias("at")).distinct().withColumn(
+        "next", F.lead("at").over(Window.partitionBy("season").orderBy("at")))
+    if file_date is not None:
+        touched = touched.where((F.col("at") == file_date) | (F.col("next") == file_date))
+    held = per_race.join(touched, F.col("race_year").eqNullSafe(F.col("season")) & (F.col("since") <= F.col("at"))
+                         & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
+    totals = held.groupBy("at", "next", *keys).agg(F.sum("points").alias("total_points"), F.sum("wins").alias("wins"))
+    order = [F.col("wins").desc_nulls_last(), F.col("total_points").desc_nulls_last()]
+    ranked = totals.withColumn("rank", rank_within(["at", "race_year"], order))
+    row = F.struct("total_points", "wins", "rank")
+    sides = ranked.select(*keys, row.alias("row"), F.explode(F.array(
+        F.struct(F.col("at").alias("file_date"), F.lit(True).alias("is_new")),
+        F.struct(F.col("next").alias("file_date"), F.lit(False).alias("is_new")))).alias("side")).select(*keys, "row", "side.*")
+    sides = sides.where(F.col("file_date").isNotNull() if file_date is None else F.col("file_date") == file_date)
+    both = sides.groupBy("file_date", *keys).agg(F.max(F.when(F.col("is_new"), F.col("row"))).alias("new"),
+                                                 F.max(F.when(~F.col("is_new"), F.col("row"))).alias("old"))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("new").eqNullSafe(F.col("old"))).select("file_date", *keys, change.alias("change"), "new.*")
+
+
+def store_standings_changes(spark: SparkSession, source, layers: pipeline.Layers, file_date: str | None = None) -> DataFrame:
+    """Keep the changes of one delivery, or of all, in a table with a folder for each delivery.
+
+    A delivery's changes replace those stored for it before, so running it again adds nothing.
+    """
+    pipeline.create_layers(spark, layers)
+    table = layers.presentation("driver_standings_changes")
+    changes = standings_changes(state.delivered_race_results(source), file_date)
+    replace_partitions(changes, table, "file_date")
+    return spark.table(table).select(*changes.columns)
+
+
 def composed(text: str | Column) -> Column:
     """Text in composed Unicode form, in which equal-looking accents are equal."""
     @F.pandas_udf("string")
@@ -155,5 +202,9 @@ def run_seasons_to_rerank(spark: SparkSession, root: str) -> DataFrame:
     return seasons_to_rerank(state.delivered_race_results(FeedTables(spark, root)))
 
 
+def run_standings_changes(spark: SparkSession, root: str) -> DataFrame:
+    return store_standings_changes(spark, FeedTables(spark, root), pipeline.new_layers(spark, "changes"))
+
+
 def run_dimension_history(spark: SparkSession, root: str) -> DataFrame:
     return store_histories(spark, FeedTables(spark, root), pipeline.new_layers(spark, "history"))

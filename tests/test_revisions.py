@@ -5,7 +5,8 @@ from pyspark.errors import AnalysisException
 
 from feeds_factory import write_feeds
 from paddock.operators.tables import temp_view
-from paddock.plans import careers, catalog, laps, revisions
+from paddock.plans import careers, catalog, laps, pipeline, presentation, revisions, state
+from paddock.sources import FeedTables
 
 
 def rows(df, *columns):
@@ -27,6 +28,24 @@ def test_a_moved_race_touches_the_season_it_leaves(spark):
         ("a", 2020, 2, 0, 3), ("b", 2020, 0, 1, 1), ("b", 2021, 1, 0, 1), ("c", 2020, 0, 1, 0), ("c", None, 1, 0, 1)], key=str)
 
 
+def test_a_delivery_processed_again_adds_no_change(spark, scratch):
+    source = FeedTables(spark, write_feeds(spark, f"{scratch}/changes", [
+        ("2021-01-01", [1, 2], None), ("2021-01-08", [2, 3], None), ("2021-01-15", [1], {(1, 2)})]))
+    layers, copy = pipeline.new_layers(spark, "changes"), {}
+    for date in ["2021-01-01", "2021-01-08", "2021-01-15", "2021-01-08", "2021-01-15"]:
+        stored = revisions.store_standings_changes(spark, source, layers, date)
+    keys, measures = presentation.DRIVER_KEYS, ("total_points", "wins", "rank")
+    assert rows(stored) == rows(revisions.standings_changes(state.delivered_race_results(source)))
+    for r in sorted(stored.collect(), key=lambda r: r.file_date):
+        key = tuple(r[k] for k in keys)
+        assert (key in copy) == (r.change != "insert")
+        copy[key] = tuple(r[m] for m in measures)
+        if r.change == "delete":
+            del copy[key]
+    final = presentation.driver_standings(state.final_race_results(source))
+    assert sorted(k + v for k, v in copy.items()) == rows(final, *keys, *measures)
+
+
 def test_history_parts_at_changes_and_gaps_but_not_at_accent_encoding(spark):
     listed = [(1, "José", "a"), (1, "José", "b"), (1, "Jose", "c"), (1, "José", "d"),
               (2, "X", "a"), (2, "X", "c"), (2, "X", "c"), (None, "X", "a"), (3, None, "d")]
