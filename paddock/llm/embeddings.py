@@ -2,12 +2,16 @@
 
 Unit vectors are projected on random directions and the projections cut into steps;
 vectors that agree in all steps of one table share a bucket and are compared exactly.
-For two vectors at the threshold, all tables together miss about one pair in a million.
+Steps and tables follow from the number of vectors, so that the compared pairs grow about as
+the vectors do; for two vectors at the threshold all tables together miss about one pair in a
+million.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,43 +21,70 @@ from paddock.llm.components import Forest, connected_components
 from paddock.llm.shared import meeting_places, mixed, signed, stored, whole_groups
 
 SIMILARITY = 0.98
-TABLES = 32
-STEPS = 6
-WIDTH = 1.0
+MISSED = 1e-6  # share of pairs at the threshold that meet in no table
+RARITY = 1.25  # n vectors at right angles share a bucket with chance n ** -RARITY; over 1, as some unrelated ones are closer
 BLOCK = 2048
+HASHED_ROWS = 512
 
 
-def bucket_keys(units: np.ndarray, seed: int = 11) -> np.ndarray:
+class Tables(NamedTuple):
+    count: int
+    steps: int
+    width: float
+
+
+def agreement(distance: float, width: float) -> float:
+    """The chance that two vectors ``distance`` apart fall into one step of a random direction."""
+    r = width / distance
+    return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * -math.expm1(-r * r / 2)
+
+
+def plan_tables(vectors: int, similarity: float = SIMILARITY) -> Tables:
+    """The fewest tables that keep buckets small and find pairs at ``similarity``."""
+    near, plans = max(math.sqrt(2 - 2 * similarity), 1e-6), []
+    for steps in range(1, 49):
+        rare, low, high = max(vectors, 2) ** (-RARITY / steps), 1e-6, 1e3
+        for _ in range(60):  # the width at which right-angled vectors agree in all steps that rarely
+            width = math.sqrt(low * high)
+            low, high = (width, high) if agreement(math.sqrt(2), width) < rare else (low, width)
+        count = math.log(MISSED) / math.log1p(-min(agreement(near, low) ** steps, 1 - 1e-9))
+        plans.append(Tables(math.ceil(count), steps, low))
+    return min(plans)
+
+
+def bucket_keys(units: np.ndarray, tables: Tables, seed: int = 11) -> np.ndarray:
     """One key for each vector and table."""
     rng = np.random.default_rng(seed)
-    lines = rng.standard_normal((units.shape[1], TABLES * STEPS))
-    steps = np.floor((units @ lines + rng.uniform(0, WIDTH, TABLES * STEPS)) / WIDTH).astype(np.int64)
-    steps = steps.view(np.uint64).reshape(len(units), TABLES, STEPS)
-    key = np.tile(np.arange(TABLES, dtype=np.uint64), (len(units), 1))
-    for k in range(STEPS):
+    columns = tables.count * tables.steps
+    lines = rng.standard_normal((units.shape[1], columns)) / tables.width
+    steps = np.floor(units @ lines + rng.uniform(0, 1, columns)).astype(np.int64)
+    steps = steps.view(np.uint64).reshape(len(units), tables.count, tables.steps)
+    key = np.tile(np.arange(tables.count, dtype=np.uint64), (len(units), 1))
+    for k in range(tables.steps):
         key = mixed(key ^ mixed(steps[:, :, k] + np.uint64(k + 1)))
     return key
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _units(tables: Tables):
     """Unit vectors and bucket keys of the vectors that can link with others."""
-    for batch in batches:
-        rows = {}
-        for i, vector in enumerate(batch.column("vector").to_pylist()):
-            if vector and None not in vector:
-                vector = np.array(vector, np.float64)
-                top = np.abs(vector).max()
-                if np.isfinite(top) and top > 0:
-                    vector /= top
-                    rows.setdefault(len(vector), []).append((i, vector / np.sqrt(vector @ vector)))
-        for group in rows.values():
-            units = np.stack([u for _, u in group])
-            keys = signed(bucket_keys(units))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array([i for i, _ in group])), batch.column("copies").take(pa.array([i for i, _ in group])),
-                batch.column("label").take(pa.array([i for i, _ in group])), pa.array([u.tobytes() for u in units]),
-                pa.ListArray.from_arrays(np.arange(len(units) + 1, dtype=np.int32) * TABLES, keys.ravel())],
-                names=["id", "copies", "label", "unit", "keys"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, HASHED_ROWS) for b in batches for at in range(0, b.num_rows, HASHED_ROWS)):
+            rows = {}
+            for i, vector in enumerate(batch.column("vector").to_pylist()):
+                if vector and None not in vector:
+                    vector = np.array(vector, np.float64)
+                    top = np.abs(vector).max()
+                    if np.isfinite(top) and top > 0:
+                        vector /= top
+                        rows.setdefault(len(vector), []).append((i, vector / np.sqrt(vector @ vector)))
+            for group in rows.values():
+                units, at = np.stack([u for _, u in group]), pa.array([i for i, _ in group])
+                keys = signed(bucket_keys(units, tables))
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(c).take(at) for c in ("id", "copies", "label")), pa.array([u.tobytes() for u in units]),
+                    pa.ListArray.from_arrays(np.arange(len(units) + 1, dtype=np.int32) * tables.count, keys.ravel())],
+                    names=["id", "copies", "label", "unit", "keys"])
+    return run
 
 
 def _compared(similarity: float):
@@ -104,9 +135,10 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     content = F.sha2(F.concat_ws(",", F.transform("vector", lambda x: F.coalesce(x.cast("string"), F.lit("null")))), 256)
     linkable = stored(linkable.withColumn("content", content))
     classes = linkable.groupBy("label", "content").agg(F.min("key").alias("id"), F.count("*").alias("copies"))
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     units = stored(linkable.join(classes.select(F.col("id").alias("key"), "copies"), "key")
                    .select(F.col("key").alias("id"), "copies", "label", "vector")
-                   .mapInArrow(_units, f"id long, copies long, label {dict(rows.dtypes)['label']}, unit binary, keys array<long>"))
+                   .mapInArrow(_units(plan_tables(largest, similarity)), f"id long, copies long, label {dict(rows.dtypes)['label']}, unit binary, keys array<long>"))
     entries = units.select("id", "label", F.posexplode("keys").alias("table", "bucket"))
     entries = entries.select("id", "table", F.xxhash64("bucket", "label", "table").alias("bucket"))
     places = meeting_places(entries, "bucket", "id", F.lit(1), BLOCK).select("id", "table", "place", "block", "same")

@@ -106,6 +106,24 @@ def test_embeddings(spark, block, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (sum(near(i, j) for j in units), groups[i]) for i, _, _ in rows}
 
 
+def test_unrelated_embeddings_rarely_meet():
+    """Compared pairs grow about as the vectors do, and pairs at the threshold still meet."""
+    rng, compared = np.random.default_rng(3), []
+    for n in (4000, 16000):
+        tables = embeddings.plan_tables(n)
+        units = rng.standard_normal((n, 32))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        keys = np.concatenate([embeddings.bucket_keys(units[at:at + 1000], tables) for at in range(0, n, 1000)])
+        sizes = [np.unique(column, return_counts=True)[1] for column in keys.T]
+        compared.append(sum(int((c * (c - 1) // 2).sum()) for c in sizes))
+        across = rng.standard_normal((1000, 32))
+        across -= (across * units[:1000]).sum(1, keepdims=True) * units[:1000]
+        across /= np.linalg.norm(across, axis=1, keepdims=True)
+        near = 0.98 * units[:1000] + np.sqrt(1 - 0.98 ** 2) * across
+        assert (embeddings.bucket_keys(near, tables) == keys[:1000]).any(1).all()
+    assert compared[1] <= 5 * compared[0]
+
+
 def test_tokens(docs, texts, empty):
     ranks = bpe.read_ranks(bpe.ranks_file())
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
