@@ -84,3 +84,17 @@ def test_top_k_ties_at_the_cut_go_to_the_lower_name(spark):
 def test_season_summary_has_one_row_for_an_empty_season(race_results):
     row = analysis.season_summary(race_results.withColumn("race_name", race_results.team), 1999).collect()
     assert [(r.race_year, r.row_count, r.race_names, r.total_points) for r in row] == [(1999, 0, 0, None)]
+
+
+def test_team_rows_come_in_order(scores):
+    dominant = analysis.dominance(scores, "team_name", 2020, 2021, more_than=2)
+    assert [tuple(r) for r in dominant.collect()] == [("Red", 3, 30, 10.0), ("Blue", 6, 46, 7.67)]
+    by_year = analysis.top_by_year(scores, "team_name", k=2, more_than=2)
+    assert [tuple(r) for r in by_year.collect()] == [
+        (2020, "Red", 2, 20, 10.0), (2020, "Blue", 4, 27, 6.75), (2021, "Red", 1, 10, 10.0), (2021, "Blue", 2, 19, 9.5)]
+
+
+def test_race_report_lists_one_place_with_most_points_first(spark):
+    rows = [(2020, "Town", 18.0), (2020, "Town", None), (2020, "town", 30.0), (2021, "Town", 26.0), (2020, "Town", 25.0)]
+    df = spark.createDataFrame(rows, "race_year int, circuit_location string, points float")
+    assert [r.points for r in presentation.race_report(df, 2020, "Town").collect()] == [25.0, 18.0, None]
