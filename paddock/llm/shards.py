@@ -2,8 +2,8 @@
 
 Rows are ordered by a hash of their text, then of their key, so equal texts are
 neighbours.  Bytes and rows are counted exactly in coarse cells of that order; the cells
-that hold a shard's boundary, or too many rows, are counted again in finer cells until
-every boundary is within the tolerance.  Then the rows are exchanged once, by cell, and
+that hold a shard's boundary, or too much for one task, are counted again in finer cells
+until every boundary is within the tolerance.  Then the rows are exchanged once, by cell, and
 numbered within their shard from the counts.  Only cell counts reach the driver.
 """
 
@@ -19,6 +19,7 @@ from paddock.llm.shared import stored
 
 SHARDS = 16
 TOLERANCE = 0.01
+CELL_BYTES = 128 << 20  # one task sorts a cell; a larger one is parted
 DIGIT_BITS = 10
 HASH_BITS = 60
 DEPTHS = 2 * HASH_BITS // DIGIT_BITS
@@ -43,7 +44,7 @@ def _place(text: np.ndarray, key: np.ndarray) -> np.ndarray:
     return np.stack([text, key], 1).astype(">u8").view("S16").ravel()
 
 
-def measure(rows: DataFrame, shards: int, tolerance: float) -> Cells:
+def measure(rows: DataFrame, shards: int, tolerance: float, cell_bytes: int = CELL_BYTES) -> Cells:
     """Refine the histogram of ``rows(_text, _key, size)`` until boundaries can be drawn."""
     digits = [F.col("parent"), _digit(0).alias("digit")]
     cells = {(0, 0, 0): None}  # (depth, text bits, key bits) -> (bytes, rows)
@@ -73,7 +74,8 @@ def measure(rows: DataFrame, shards: int, tolerance: float) -> Cells:
         for cell in sorted(cells, key=_start):
             size, n = cells[cell]
             cut = int(below // target) != int((below + size) // target) if target else False
-            if cell[0] == depth + 1 and n > 1 and (cut and size > tolerance * target or n > max(1000, 8 * count >> DIGIT_BITS)):
+            heavy = size > cell_bytes or n > max(1000, 8 * count >> DIGIT_BITS)
+            if cell[0] == depth + 1 and n > 1 and (heavy or cut and size > tolerance * target):
                 active.append(cell)
             below += size
         if not active:
@@ -107,7 +109,7 @@ def shard_by_bytes(rows: DataFrame, key: str, text: str = "text", shards: int =
     A row's size is its text's UTF-8 bytes plus one; a null text has no bytes.  Slots number
     each shard's rows from 0 without gaps.  Equal texts stay together unless they hold more
     than the tolerance, or fall on a boundary that only a split can keep within it.  Rows
-    that repeat in text and key are all kept.  An empty table gives an empty result.
+    that repeat in text and key are all kept.  Existing columns of the three names are replaced.  An empty table gives an empty result.
     """
     half = (1 << HASH_BITS) - 1
     rows = rows.drop("size", "shard", "slot").withColumns({

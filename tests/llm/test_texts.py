@@ -189,6 +189,25 @@ def test_shards(docs, texts, empty):
     assert shards.shard_by_bytes(empty, "doc_id").count() == 0
 
 
+def test_shard_cells_stay_small(spark):
+    """A text that fills most of the table is parted by its keys."""
+    rows = spark.range(3000).selectExpr("IF(id < 2000, 7, id) AS _text", "id * 384307168202282 AS _key", "10L AS size").cache()
+    cells = shards.measure(rows, 4, 0.01, cell_bytes=500)
+    places = np.sort(shards._place(*np.array([(r._text, r._key) for r in rows.collect()]).T))
+    held = np.bincount(np.searchsorted(cells.starts, places, "right") - 1, minlength=len(cells.starts))
+    assert held.sum() == 3000 and held.max() * 10 <= 500
+    first = [np.flatnonzero(cells.shard == s)[0] for s in range(4)]
+    assert [held[a:b].sum() for a, b in zip(first, [*first[1:], None])] == pytest.approx([750] * 4, abs=20)
+    assert all(cells.slot[a] == 0 for a in first)
+
+
+def test_repeated_rows_are_all_dealt_out(spark):
+    rows = spark.createDataFrame([(1, "same", "x")] * 40 + [(k, f"text {k}", "x") for k in range(40)], "doc_id LONG, text STRING, shard STRING")
+    found = shards.shard_by_bytes(rows, "doc_id", shards=2).collect()
+    assert sorted((r.shard, r.slot) for r in found) == [(s, k) for s in range(2) for k in range(sum(r.shard == s for r in found))]
+    assert len(found) == 80
+
+
 def test_url_rules(spark):
     cases = {"http://A.net/x": ("a.net", "/x", "net/", "block"), "http://net": ("net", "", None, "allow"),
              "https://www.example.net/en/1?q": ("www.example.net", "/en/1", "example.net/en/", "allow"),
