@@ -2,7 +2,7 @@
 
 Jobs that write tables (loads, presentation refreshes, streams) keep them under one
 *work root*: the folder the cluster names in ``spark.checkpoint.dir``.  When that is
-unset the session's warehouse folder is used, which on a cluster is also shared
+unset the session's warehouse folder is used, which a cluster must have set to shared
 storage.  Every run gets its own sub-folder and its own database names, so two runs
 never see each other's catalog entries.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,9 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        unset = root.removeprefix("file:").rstrip("/") == str(Path.cwd() / "spark-warehouse")
+        if unset and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
     return root.rstrip("/")
 
 
