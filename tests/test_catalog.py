@@ -64,3 +64,18 @@ def test_drop_then_append_equals_partition_replacement(spark):
     drop_partitions_then_append(second, b, "race_id")
     same_rows(spark.table(b), spark.table(a).toPandas())
     assert sorted((r.race_id or 0, r.v) for r in spark.table(a).collect()) == [(0, "n2"), (1, "a"), (2, "b2")]
+
+
+def test_creating_a_table_does_not_list_its_new_partitions(spark, scratch):
+    """Listing many folders takes a Spark job with a task for each."""
+    context = spark.sparkContext
+    rows = spark.range(60).select(F.col("id").alias("race_id"), F.lit(1).alias("v"))
+    context.setJobGroup("first write", "first write")
+    try:
+        replace_partitions(rows, "created_once", "race_id", f"{scratch}/created_once")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("first write") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks < 60 for s in stages)
+    assert spark.table("created_once").count() == 60
