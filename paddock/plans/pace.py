@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import replace_partitions
+from paddock.operators.tables import replace_in_blocks
 from paddock.plans import pipeline, state
 from paddock.sources.layouts import FeedTables
 
@@ -91,7 +91,7 @@ def lap_sketches(lap_times: DataFrame) -> DataFrame:
 
 def store_lap_sketches(lap_times: DataFrame, table: str, path: str | None = None) -> None:
     """Store the summaries of the races in ``lap_times``; those of other races stay as they are."""
-    replace_partitions(lap_sketches(lap_times), table, "race_id", path)
+    replace_in_blocks(lap_sketches(lap_times), table, "race_id", path)
 
 
 def figures_from_sketches(sketches: DataFrame, race_years: DataFrame, race_circuits: DataFrame) -> DataFrame:

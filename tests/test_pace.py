@@ -59,3 +59,10 @@ def test_a_race_sent_again_replaces_only_its_summary(spark, scratch):
     pace.store_lap_sketches(spark.createDataFrame(laps, LAPS), "race_summaries", f"{scratch}/race_summaries")
     pace.store_lap_sketches(spark.createDataFrame([(2, 1, 1, 1, 80_000)], LAPS), "race_summaries", f"{scratch}/race_summaries")
     assert {(r.race_id, r.laps) for r in spark.table("race_summaries").collect()} == {(1, 6), (2, 1)}
+
+
+def test_summaries_of_many_races_share_files(spark, scratch):
+    table, path = "many_race_summaries", f"{scratch}/many_race_summaries"
+    pace.store_lap_sketches(spark.createDataFrame([(race, 1, 1, 1, 90_000) for race in range(2000)], LAPS), table, path)
+    assert spark.table(table).select("race_id").distinct().count() == 2000
+    assert len(spark.table(table).inputFiles()) <= 256
