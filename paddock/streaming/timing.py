@@ -1,8 +1,7 @@
 """A live timing board: the running order of every race while its laps stream in.
 
-The laps seen so far are kept in a table with one partition for each race.  A micro-batch
-reads and replaces only the partitions of the races it brings laps of, then the same
-races' part of the board.  Laps may come in any order and more than once: they are merged
+The laps seen so far are kept in a table in which many races share a partition.  A micro-batch
+merges its laps into those of the same races, then renews these races' part of the board.  Laps may come in any order and more than once: they are merged
 as a set, so a micro-batch that runs again after a failure changes nothing.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.relational import latest_per_key
-from paddock.operators.tables import remove_partitions, replace_partitions, table_exists
+from paddock.operators.tables import block_of, replace_in_blocks, table_exists
 from paddock.plans import pipeline
 from paddock.session import ensure_checkpoint_dir
 from paddock.sources.layouts import FeedTables
@@ -46,14 +45,12 @@ def renew_board(batch: DataFrame, laps_table: str, board: str, layers: pipeline.
     races = new.select("race_id").distinct()
     if table_exists(spark, laps_table):
         spark.catalog.refreshTable(laps_table)
-        new = new.unionByName(spark.table(laps_table).join(races, "race_id", "left_semi"))
+        new = new.unionByName(spark.table(laps_table).join(races.withColumn("block", block_of("race_id")), ["race_id", "block"], "left_semi").drop("block"))
     laps = latest_per_key(new, "race_id").groupBy("race_id", "driver_id", "lap", "file_date").agg(F.min("ms").alias("ms"))
     laps = laps.checkpoint()  # it reads partitions that it replaces
-    replace_partitions(laps, laps_table, "race_id", layers.folder(laps_table))
-    order = running_order(laps)
-    replace_partitions(order, board, "race_id", layers.folder(board))
-    without = laps.select("race_id").distinct().join(order, "race_id", "left_anti").collect()  # only null or unnumbered laps
-    remove_partitions(spark, board, [{"race_id": r.race_id} for r in without])
+    replace_in_blocks(laps, laps_table, "race_id", layers.folder(laps_table))
+    # Races that have only null or unnumbered laps leave the board.
+    replace_in_blocks(running_order(laps), board, "race_id", layers.folder(board), keys=laps)
 
 
 def live_race_order(spark: SparkSession, folder: str, layers: pipeline.Layers, checkpoint: str, pattern: str = "*") -> DataFrame:
