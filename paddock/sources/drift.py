@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from paddock.operators.relational import latest_per_key
-from paddock.operators.tables import overwrite_table, replace_partitions
+from paddock.operators.tables import overwrite_table, replace_in_blocks
 from paddock.sources.feeds import FEEDS, Feed, to_processed
 from paddock.sources.layouts import delivery_folder
 
@@ -68,5 +68,5 @@ def load_drifting(spark: SparkSession, root: str, feed: Feed | str, delivered: s
     overwrite_table(read_drifting(lines, feed), delivered)
     rows = spark.table(delivered)
     kept = replace(feed, columns=(("drift", "drift"), *feed.columns))
-    replace_partitions(to_processed(latest_per_key(rows, feed.key), kept), processed, feed.partition_key)
+    replace_in_blocks(to_processed(latest_per_key(rows, feed.key), kept), processed, feed.partition_key)
     return feed_drift(rows)
