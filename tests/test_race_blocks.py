@@ -50,3 +50,15 @@ def test_a_null_key_is_replaced_like_any_other(spark):
         replace_in_blocks(spark.createDataFrame(rows, "race_id bigint, v string"), table, "race_id")
     spark.catalog.refreshTable(table)
     assert sorted(r.v for r in spark.table(table).collect()) == ["c", "e", "f"]
+
+
+@pytest.fixture(scope="module")
+def five_feeds(spark, scratch, feeds):
+    """The feeds that presentation tables come from, without laps, pit stops and qualifying."""
+    for name in pipeline.PRESENTATION_FEEDS:
+        spark.read.parquet(f"{feeds}/{name}.parquet").write.parquet(f"{scratch}/five/{name}.parquet")
+    return f"{scratch}/five"
+
+
+def test_scores_read_only_the_feeds_they_come_from(spark, five_feeds):
+    assert pipeline.run_calculated_race_results(spark, five_feeds).count() == 8
