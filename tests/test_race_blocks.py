@@ -62,3 +62,9 @@ def five_feeds(spark, scratch, feeds):
 
 def test_scores_read_only_the_feeds_they_come_from(spark, five_feeds):
     assert pipeline.run_calculated_race_results(spark, five_feeds).count() == 8
+
+
+def test_a_refresh_reads_only_the_feeds_it_needs(spark, five_feeds, feeds):
+    rows = pipeline.run_refresh_presentation(spark, five_feeds, "2021-01-15")
+    assert sorted((r.race_id, r.driver_name) for r in rows.collect()) == [
+        (2, "C Charlie"), (2, "E Echo"), (4, "A Alpha"), (4, "B Bravo")]
