@@ -45,3 +45,13 @@ def test_fastest_laps_are_found_without_shuffling_every_lap(lap_times):
     fastest = laps.fastest_lap_per_race(lap_times)
     assert sorted(map(tuple, fastest.collect())) == [(1, 1, 2, 90000), (1, 2, 5, 90000), (2, 1, 7, 80001)]
     assert "Join" not in plan_of(fastest)
+
+
+def test_reported_fastest_laps_are_compared_without_sorting_every_lap(spark, lap_times):
+    results = spark.createDataFrame([(1, 1, 2, "1:30.000"), (1, 2, 5, "1:30.000"), (2, 1, 7, "1:20.000")],
+                                    "race_id long, driver_id long, fastest_lap int, fastest_lap_time string")
+    checked = laps.fastest_lap_consistency(results, lap_times)
+    assert sorted((r.race_id, r.driver_id, r.best_lap, r.best_ms) for r in checked.where("race_id = 1").collect()) == [
+        (1, 1, 2, 90000), (1, 2, 5, 90000)]
+    assert [(r.best_lap, r.best_ms) for r in checked.where("race_id = 2").collect()] == [(None, 80000)]
+    assert "SortAggregate" not in plan_of(checked)
