@@ -55,3 +55,8 @@ def test_reported_fastest_laps_are_compared_without_sorting_every_lap(spark, lap
         (1, 1, 2, 90000), (1, 2, 5, 90000)]
     assert [(r.best_lap, r.best_ms) for r in checked.where("race_id = 2").collect()] == [(None, 80000)]
     assert "SortAggregate" not in plan_of(checked)
+
+
+def test_laps_completed_are_counted_after_the_shuffle(spark, lap_times):
+    results = spark.createDataFrame([(1, 1, 2)], "race_id long, driver_id long, laps int")
+    assert not grouped_before_shuffle(plan_of(laps.lap_count_consistency(results, lap_times)), "lap")
