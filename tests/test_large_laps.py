@@ -60,3 +60,7 @@ def test_reported_fastest_laps_are_compared_without_sorting_every_lap(spark, lap
 def test_laps_completed_are_counted_after_the_shuffle(spark, lap_times):
     results = spark.createDataFrame([(1, 1, 2)], "race_id long, driver_id long, laps int")
     assert not grouped_before_shuffle(plan_of(laps.lap_count_consistency(results, lap_times)), "lap")
+
+
+def test_race_trace_groups_laps_after_the_shuffle(lap_times):
+    assert not grouped_before_shuffle(plan_of(laps.race_trace(lap_times)), "lap")
