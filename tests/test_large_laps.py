@@ -64,3 +64,7 @@ def test_laps_completed_are_counted_after_the_shuffle(spark, lap_times):
 
 def test_race_trace_groups_laps_after_the_shuffle(lap_times):
     assert not grouped_before_shuffle(plan_of(laps.race_trace(lap_times)), "lap")
+
+
+def test_pit_stop_losses_group_laps_after_the_shuffle(lap_times, pit_stops):
+    assert not grouped_before_shuffle(plan_of(laps.pit_stop_time_loss(pit_stops, lap_times)), "lap")
