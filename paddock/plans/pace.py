@@ -71,7 +71,8 @@ def on_track_passes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     Two cars meet only within one lap of one race, and only if neither stopped.
     """
     key = ["race_id", "driver_id", "lap"]
-    places = lap_times.dropna(subset=[*key, "position"]).groupBy(*key).agg(F.min("position").alias("new"))
+    places = lap_times.dropna(subset=[*key, "position"]).select(*key, "position").repartition("race_id", "driver_id")
+    places = places.groupBy(*key).agg(F.min("position").alias("new"))
     order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     moves = places.withColumns({"old": F.lag("new").over(order), "before": F.lag("lap").over(order)}).where("before = lap - 1")
     stops = pit_stops.select("race_id", "driver_id", F.explode(F.array(F.col("lap"), F.col("lap") + 1)).alias("lap"))

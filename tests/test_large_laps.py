@@ -68,3 +68,7 @@ def test_race_trace_groups_laps_after_the_shuffle(lap_times):
 
 def test_pit_stop_losses_group_laps_after_the_shuffle(lap_times, pit_stops):
     assert not grouped_before_shuffle(plan_of(laps.pit_stop_time_loss(pit_stops, lap_times)), "lap")
+
+
+def test_passes_group_laps_after_the_shuffle(lap_times, pit_stops):
+    assert not grouped_before_shuffle(plan_of(pace.on_track_passes(lap_times, pit_stops)), "lap")
