@@ -59,6 +59,7 @@ def pace_phases(lap_times: DataFrame) -> DataFrame:
     group holds one driver's laps of one race.
     """
     laps = lap_times.where("race_id IS NOT NULL AND driver_id IS NOT NULL AND lap IS NOT NULL AND milliseconds > 0")
+    laps = laps.select("race_id", "driver_id", "lap", "milliseconds").repartition("race_id", "driver_id")
     laps = laps.groupBy("race_id", "driver_id", "lap").agg(F.min("milliseconds").alias("ms"))
     runs = laps.groupBy("race_id", "driver_id").agg(F.sort_array(F.collect_list(F.struct("lap", "ms"))).alias("run"))
     return runs.select("race_id", "driver_id", F.col("run.lap").alias("laps"), F.col("run.ms").alias("times")).mapInArrow(

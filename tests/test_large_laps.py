@@ -72,3 +72,7 @@ def test_pit_stop_losses_group_laps_after_the_shuffle(lap_times, pit_stops):
 
 def test_passes_group_laps_after_the_shuffle(lap_times, pit_stops):
     assert not grouped_before_shuffle(plan_of(pace.on_track_passes(lap_times, pit_stops)), "lap")
+
+
+def test_phases_group_laps_after_the_shuffle(lap_times):
+    assert not grouped_before_shuffle(plan_of(pace.pace_phases(lap_times)), "lap")
