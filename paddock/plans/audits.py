@@ -25,7 +25,8 @@ def join_orphans_audit(results: DataFrame, races: DataFrame, drivers: DataFrame,
     """Per delivery and reason, the results rows the wide join would drop.
 
     Each row is checked against the snapshots of its own delivery.  A row failing
-    several checks counts under each reason.
+    several checks counts under each reason.  Races and drivers are listed anew in every
+    delivery; though their files are small, in memory they may be too large to broadcast.
     """
     circuit_ids = circuits.where(F.col("circuitId").isNotNull()) \
         .select("circuitId", "file_date").distinct().withColumn("circuit_ok", F.lit(1))
@@ -40,8 +41,8 @@ def join_orphans_audit(results: DataFrame, races: DataFrame, drivers: DataFrame,
     team_keys = constructors.where(F.col("constructorId").isNotNull()) \
         .select("constructorId", "file_date").distinct().withColumn("constructor_ok", F.lit(1))
     checked = (results.select("raceId", "driverId", "constructorId", "file_date")
-               .join(race_keys, ["raceId", "file_date"], "left")
-               .join(driver_keys, ["driverId", "file_date"], "left")
+               .join(race_keys.hint("merge"), ["raceId", "file_date"], "left")
+               .join(driver_keys.hint("merge"), ["driverId", "file_date"], "left")
                .join(team_keys, ["constructorId", "file_date"], "left"))
     race_missing = F.col("race_ok").isNull()
     flags = checked.select(

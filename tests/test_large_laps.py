@@ -76,3 +76,9 @@ def test_passes_group_laps_after_the_shuffle(lap_times, pit_stops):
 
 def test_phases_group_laps_after_the_shuffle(lap_times):
     assert not grouped_before_shuffle(plan_of(pace.pace_phases(lap_times)), "lap")
+
+
+def test_orphans_are_found_without_broadcasting_races_or_drivers(feeds):
+    tables = [feeds.read(name) for name in ("results", "races", "drivers", "constructors", "circuits")]
+    plan = plan_of(audits.join_orphans_audit(*tables))
+    assert all(re.search(rf"SortMergeJoin \[{key}#", plan) for key in ("raceId", "driverId"))
