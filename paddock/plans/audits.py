@@ -113,7 +113,8 @@ def duplicate_rows_report(source) -> DataFrame:
     """Per feed and delivery: total, distinct and repeated rows (whole rows, exact text)."""
     parts = []
     for feed in FEEDS.values():
-        counts = repeat_counts(source.read(feed), ["file_date"])
+        near = [feed.key, *(["driverId"] if feed.kind == "fact" else []), "file_date"]
+        counts = repeat_counts(source.read(feed), ["file_date"], near)
         parts.append(counts.select(F.lit(feed.name).alias("feed"), "file_date", "total_rows",
                                    "distinct_rows",
                                    (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows")))

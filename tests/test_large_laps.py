@@ -82,3 +82,7 @@ def test_orphans_are_found_without_broadcasting_races_or_drivers(feeds):
     tables = [feeds.read(name) for name in ("results", "races", "drivers", "constructors", "circuits")]
     plan = plan_of(audits.join_orphans_audit(*tables))
     assert all(re.search(rf"SortMergeJoin \[{key}#", plan) for key in ("raceId", "driverId"))
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(feeds):
+    assert not grouped_before_shuffle(plan_of(audits.duplicate_rows_report(feeds)), "milliseconds")
