@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.relational import gather
 from paddock.operators.tables import replace_in_blocks
 from paddock.plans import pipeline, state
 from paddock.sources.layouts import FeedTables
@@ -59,7 +60,7 @@ def pace_phases(lap_times: DataFrame) -> DataFrame:
     group holds one driver's laps of one race.
     """
     laps = lap_times.where("race_id IS NOT NULL AND driver_id IS NOT NULL AND lap IS NOT NULL AND milliseconds > 0")
-    laps = laps.select("race_id", "driver_id", "lap", "milliseconds").repartition("race_id", "driver_id")
+    laps = gather(laps.select("race_id", "driver_id", "lap", "milliseconds"), "race_id", "driver_id")
     laps = laps.groupBy("race_id", "driver_id", "lap").agg(F.min("milliseconds").alias("ms"))
     runs = laps.groupBy("race_id", "driver_id").agg(F.sort_array(F.collect_list(F.struct("lap", "ms"))).alias("run"))
     return runs.select("race_id", "driver_id", F.col("run.lap").alias("laps"), F.col("run.ms").alias("times")).mapInArrow(
@@ -72,7 +73,7 @@ def on_track_passes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     Two cars meet only within one lap of one race, and only if neither stopped.
     """
     key = ["race_id", "driver_id", "lap"]
-    places = lap_times.dropna(subset=[*key, "position"]).select(*key, "position").repartition("race_id", "driver_id")
+    places = gather(lap_times.dropna(subset=[*key, "position"]).select(*key, "position"), "race_id", "driver_id")
     places = places.groupBy(*key).agg(F.min("position").alias("new"))
     order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     moves = places.withColumns({"old": F.lag("new").over(order), "before": F.lag("lap").over(order)}).where("before = lap - 1")

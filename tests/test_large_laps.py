@@ -5,6 +5,7 @@ import re
 import pytest
 
 from feeds_factory import write_feeds
+from paddock.operators import relational
 from paddock.plans import audits, laps, pace
 from paddock.sources import FeedTables
 
@@ -57,6 +58,21 @@ def test_reported_fastest_laps_are_compared_without_sorting_every_lap(spark, lap
     assert "SortAggregate" not in plan_of(checked)
 
 
+@pytest.fixture
+def many_laps(spark, monkeypatch):
+    """5,000 laps of 500 races, each there twice, where a task may group 100."""
+    monkeypatch.setattr(relational, "ROWS_GROUPED", 100)
+    laps_once = spark.range(5000).selectExpr("id DIV 10 AS race_id", "id % 3 AS driver_id", "CAST(id % 10 AS INT) AS lap",
+                                             "CAST(90000 + id % 10 AS INT) AS milliseconds")
+    return laps_once.union(laps_once)
+
+
+def test_lap_summaries_use_more_tasks_for_more_laps(many_laps):
+    summary = laps.lap_time_summary(many_laps)
+    assert tuple(summary.selectExpr("sum(laps)", "sum(total_ms)").first()) == (5000, 5000 * 90000 + 500 * 45)
+    assert summary.rdd.getNumPartitions() > 50
+
+
 def test_laps_completed_are_counted_after_the_shuffle(spark, lap_times):
     results = spark.createDataFrame([(1, 1, 2)], "race_id long, driver_id long, laps int")
     assert not grouped_before_shuffle(plan_of(laps.lap_count_consistency(results, lap_times)), "lap")
