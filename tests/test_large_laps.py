@@ -73,6 +73,12 @@ def test_lap_summaries_use_more_tasks_for_more_laps(many_laps):
     assert summary.rdd.getNumPartitions() > 50
 
 
+def test_lap_time_quantiles_use_more_tasks_for_more_laps(many_laps):
+    quantiles = laps.approx_lap_time_quantiles(many_laps)
+    assert {tuple(r)[1:] for r in quantiles.collect()} == {(10, 90004, 90008)}
+    assert quantiles.rdd.getNumPartitions() > 50
+
+
 def test_laps_completed_are_counted_after_the_shuffle(spark, lap_times):
     results = spark.createDataFrame([(1, 1, 2)], "race_id long, driver_id long, laps int")
     assert not grouped_before_shuffle(plan_of(laps.lap_count_consistency(results, lap_times)), "lap")
